@@ -14,13 +14,22 @@ def _ascii_lower(c: Column) -> Column:
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+# Leading or trailing runs of the six ASCII white-space characters.
+_EDGE_SPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+
+
+def strip_space(text: Column | str) -> Column:
+    """Text with surrounding ASCII white space removed."""
+    return F.regexp_replace(_col(text), _EDGE_SPACE, "")
+
+
 def normalize_email(email: Column | str = "email") -> Column:
     """Address with surrounding white space removed and ASCII letters lower-cased."""
-    return _ascii_lower(F.trim(_col(email)))
+    return _ascii_lower(strip_space(email))
 
 
 def email_domain(email: Column | str = "email") -> Column:
     """Text after the last '@', trimmed and ASCII lower-cased; null if absent or empty."""
     email = _col(email)
-    domain = _ascii_lower(F.trim(F.substring_index(email, "@", -1)))
+    domain = _ascii_lower(strip_space(F.substring_index(email, "@", -1)))
     return F.when(email.contains("@") & (domain != F.lit("")), domain)

@@ -22,3 +22,12 @@ def join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         cond = c if cond is None else cond & c
     right_values = [c for c in right.columns if c not in keys]
     return l.join(r, cond, "inner").select("l.*", *[F.col(f"r.{c}") for c in right_values])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    Meant for dimension tables such as a campaign catalog: counting them is
+    cheap, and beyond the bound the join falls back to a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -1,0 +1,78 @@
+"""Bounded-memory frequency sketches.
+
+Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982), which are
+mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): each task keeps
+at most ``k`` counters over its share of the tokens, and summing the counters
+of all tasks per token keeps every estimate within ``total / (k + 1)`` below
+the true count. The per-task pass runs in ``mapInPandas`` on Arrow batches;
+the merge is an ordinary distributed ``groupBy``, so no task or the driver
+ever holds more than ``k`` counters per input task.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "word string, count bigint"
+
+
+def _summarize(k: int, column: str):
+    def run(batches):
+        import pandas as pd
+
+        counts = None
+        total = 0
+        for pdf in batches:
+            words = pdf[column].dropna()
+            total += len(words)
+            if words.empty:
+                continue
+            batch = words.value_counts()
+            counts = batch if counts is None else counts.add(batch, fill_value=0)
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        if counts is not None and len(counts):
+            yield pd.DataFrame(
+                {"word": counts.index.astype(object), "count": counts.astype("int64").to_numpy()}
+            )
+        # One row per task carries the number of tokens the task saw.
+        yield pd.DataFrame({"word": pd.Series([None], dtype=object), "count": [total]})
+
+    return run
+
+
+def misra_gries_summaries(words: DataFrame, k: int, column: str = "word") -> DataFrame:
+    """Per-task summaries ``(word, count)``: at most ``k`` lower-bound counters per task,
+    plus one ``(null, tokens seen)`` row per task."""
+    return words.select(F.col(column).alias("word")).mapInPandas(
+        _summarize(k, "word"), SUMMARY_SCHEMA
+    )
+
+
+def heavy_hitters(words: DataFrame, support: float, error: float, column: str = "word") -> DataFrame:
+    """Tokens whose count may reach ``support`` of all tokens, with estimated counts.
+
+    Every token with true count >= ``support * T`` is listed, none with true
+    count < ``(support - error) * T``, and each ``est_count`` is within
+    ``error * T`` of the truth (``T`` = number of tokens). The summaries are
+    small (``k`` rows per task) and are checkpointed so that the corpus is read
+    once; the total ``T`` is one number brought to the driver.
+    """
+    if not 0 < error < support <= 1:
+        raise ValueError("need 0 < error < support <= 1")
+    k = math.ceil(2.0 / error)
+    summaries = misra_gries_summaries(words, k, column).checkpoint(eager=True)
+    total = summaries.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
+    floor = (support - error / 2.0) * total
+    merged = (
+        summaries.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("count").alias("est_count"))
+    )
+    return merged.where((F.col("est_count") >= F.lit(floor)) & (F.col("est_count") > 0)).select(
+        "word", F.col("est_count").cast("bigint").alias("est_count")
+    )
