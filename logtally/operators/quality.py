@@ -80,11 +80,11 @@ def patch_records(events: DataFrame, patches: DataFrame) -> DataFrame:
     splits a hot id's partition, so a repeated id does not make one huge task.
     """
     wins = winning_patches(patches)
-    per_id = wins.groupBy("id").pivot("field", MAIL_FIELDS).agg(
+    per_id = wins.groupBy(F.col("id").alias("_id")).pivot("field", MAIL_FIELDS).agg(
         F.first(F.struct(F.lit(True).alias("set"), F.col("value").alias("value"))
     ))
-    per_id = per_id.select("id", *[F.col(f"`{f}`").alias(f"_p_{f}") for f in MAIL_FIELDS])
-    joined = events.join(per_id, on="id", how="left")
+    per_id = per_id.select("_id", *[F.col(f"`{f}`").alias(f"_p_{f}") for f in MAIL_FIELDS])
+    joined = events.join(per_id, F.col("id") == F.col("_id"), "left")
     out = []
     for c in events.columns:
         if c in MAIL_FIELDS:

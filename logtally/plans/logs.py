@@ -142,3 +142,69 @@ def put_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pop_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pop_field(read_table(spark, tables_dir, "mail_inputs"), "input", "day")
+
+
+# Usable corrections: a known field and a null or parsable value (DuckDB dialect).
+_USABLE_PATCH_SQL = """
+  field IN ('status', 'email', 'reason', 'memberId', 'campaign', 'created', 'id', 'lang',
+            'premium', 'visits', 'adId', 'monthly')
+  AND (value IS NULL OR CASE field
+        WHEN 'created' THEN regexp_matches(value, '^[+-]?[0-9]+$') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+        WHEN 'visits' THEN regexp_matches(value, '^[+-]?[0-9]+$') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+        WHEN 'adId' THEN regexp_matches(value, '^[+-]?[0-9]+$') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+        WHEN 'premium' THEN value IN ('true', 'false')
+        WHEN 'monthly' THEN value IN ('true', 'false')
+        ELSE true END)
+"""
+
+_WINNING_PATCHES_SQL = f"""
+  SELECT id, field, patched_at, value FROM mail_patches WHERE {_USABLE_PATCH_SQL}
+  QUALIFY row_number() OVER (PARTITION BY id, field ORDER BY patched_at DESC, value DESC NULLS LAST) = 1
+"""
+
+# Events with the winning correction of each (id, field) applied.
+PATCH_MAIL_EVENTS_SQL = f"""
+WITH w AS ({_WINNING_PATCHES_SQL}),
+p AS (SELECT id,
+        max(CASE WHEN field = 'status' THEN 1 END) AS has_status, max(CASE WHEN field = 'status' THEN value END) AS v_status,
+        max(CASE WHEN field = 'email' THEN 1 END) AS has_email, max(CASE WHEN field = 'email' THEN value END) AS v_email,
+        max(CASE WHEN field = 'reason' THEN 1 END) AS has_reason, max(CASE WHEN field = 'reason' THEN value END) AS v_reason,
+        max(CASE WHEN field = 'memberId' THEN 1 END) AS has_memberId, max(CASE WHEN field = 'memberId' THEN value END) AS v_memberId,
+        max(CASE WHEN field = 'campaign' THEN 1 END) AS has_campaign, max(CASE WHEN field = 'campaign' THEN value END) AS v_campaign,
+        max(CASE WHEN field = 'created' THEN 1 END) AS has_created, max(CASE WHEN field = 'created' THEN value END) AS v_created,
+        max(CASE WHEN field = 'id' THEN 1 END) AS has_id, max(CASE WHEN field = 'id' THEN value END) AS v_id,
+        max(CASE WHEN field = 'lang' THEN 1 END) AS has_lang, max(CASE WHEN field = 'lang' THEN value END) AS v_lang,
+        max(CASE WHEN field = 'premium' THEN 1 END) AS has_premium, max(CASE WHEN field = 'premium' THEN value END) AS v_premium,
+        max(CASE WHEN field = 'visits' THEN 1 END) AS has_visits, max(CASE WHEN field = 'visits' THEN value END) AS v_visits,
+        max(CASE WHEN field = 'adId' THEN 1 END) AS has_adId, max(CASE WHEN field = 'adId' THEN value END) AS v_adId,
+        max(CASE WHEN field = 'monthly' THEN 1 END) AS has_monthly, max(CASE WHEN field = 'monthly' THEN value END) AS v_monthly
+      FROM w GROUP BY id)
+SELECT
+  CASE WHEN has_status = 1 THEN v_status ELSE e.status END AS status,
+  CASE WHEN has_email = 1 THEN v_email ELSE e.email END AS email,
+  CASE WHEN has_reason = 1 THEN v_reason ELSE e.reason END AS reason,
+  CASE WHEN has_memberId = 1 THEN v_memberId ELSE e.memberId END AS memberId,
+  CASE WHEN has_campaign = 1 THEN v_campaign ELSE e.campaign END AS campaign,
+  CASE WHEN has_created = 1 THEN CAST(v_created AS BIGINT) ELSE e.created END AS created,
+  CASE WHEN has_id = 1 THEN v_id ELSE e.id END AS id,
+  CASE WHEN has_lang = 1 THEN v_lang ELSE e.lang END AS lang,
+  CASE WHEN has_premium = 1 THEN CAST(v_premium AS BOOLEAN) ELSE e.premium END AS premium,
+  CASE WHEN has_visits = 1 THEN CAST(v_visits AS INTEGER) ELSE e.visits END AS visits,
+  CASE WHEN has_adId = 1 THEN CAST(v_adId AS INTEGER) ELSE e.adId END AS adId,
+  CASE WHEN has_monthly = 1 THEN CAST(v_monthly AS BOOLEAN) ELSE e.monthly END AS monthly,
+  e.templateId, e.loaded_at
+FROM mail_events e LEFT JOIN p ON e.id = p.id
+"""
+
+# Outcome of every correction row.
+PATCH_AUDIT_SQL = f"""
+WITH w AS ({_WINNING_PATCHES_SQL})
+SELECT p.id, p.field, p.patched_at,
+  CASE WHEN p.field NOT IN ('status', 'email', 'reason', 'memberId', 'campaign', 'created', 'id',
+                            'lang', 'premium', 'visits', 'adId', 'monthly') THEN 'unknown_field'
+       WHEN NOT (p.field IS NOT NULL AND {_USABLE_PATCH_SQL.replace('field', 'p.field').replace('value', 'p.value')}) THEN 'bad_value'
+       WHEN NOT EXISTS (SELECT 1 FROM mail_events e WHERE e.id = p.id) THEN 'no_event'
+       WHEN w.patched_at = p.patched_at AND w.value IS NOT DISTINCT FROM p.value THEN 'applied'
+       ELSE 'superseded' END AS outcome
+FROM mail_patches p LEFT JOIN w ON p.id = w.id AND p.field = w.field
+"""
