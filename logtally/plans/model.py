@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +41,33 @@ def bounce_features(events: DataFrame) -> DataFrame:
     )
 
 
-def bounce_pipeline(max_iter: int = 25, reg: float = 0.001) -> Pipeline:
+REG_GRID = [0.001, 0.01, 0.1, 1.0]
+
+
+def bounce_pipeline(max_iter: int = 15) -> tuple[Pipeline, LogisticRegression]:
     hasher = FeatureHasher(
         inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=1 << 18,
         categoricalCols=["f_premium", "f_monthly", "f_has_ad"],
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
-    return Pipeline(stages=[hasher, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter)
+    return Pipeline(stages=[hasher, lr]), lr
 
 
-def train_bounce_model(events: DataFrame, max_iter: int = 25, reg: float = 0.001) -> PipelineModel:
-    """Fit the model on labelled events (rows with a status)."""
+def train_bounce_model(events: DataFrame, max_iter: int = 15, seed: int = 7) -> PipelineModel:
+    """Fit the model on labelled events (rows with a status).
+
+    The regularization strength is chosen by log loss on a held-out fifth of
+    the rows, then the pipeline is refitted on all rows, so fields without signal shrink toward the base rate instead
+    of memorising campaigns or domains.
+    """
     train = bounce_features(events.where(F.col("status").isNotNull()))
-    return bounce_pipeline(max_iter, reg).fit(train)
+    pipeline, lr = bounce_pipeline(max_iter)
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+    )
+    return search.fit(train).bestModel
 
 
 def score_bounce_risk(model: PipelineModel, events: DataFrame) -> DataFrame:
