@@ -11,13 +11,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_loaded(events: DataFrame, key: str = "id", order: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the least ``order``.
+def first_loaded(
+    events: DataFrame, key: str = "id", order: str = "loaded_at", columns: list[str] | None = None
+) -> DataFrame:
+    """One row per ``key``: the row with the least ``order`` (all columns, or ``columns``).
 
     ``min_by`` is an ordinary aggregate, so an id with millions of copies is
     reduced map-side before the shuffle instead of being sorted in one task.
+    Naming only the needed ``columns`` keeps the carried record small.
     """
-    cols = [c for c in events.columns]
+    cols = list(columns) if columns is not None else list(events.columns)
     picked = events.groupBy(key).agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row")
     )

@@ -4,9 +4,10 @@ Labels start as the node ids and repeatedly take the least label among a
 node's neighbours (min-label propagation), followed by one pointer-jumping
 step (a node adopts its label's label), which shortens long chains
 geometrically. Every round is a join and a grouped minimum, so hub nodes are
-reduced map-side; every round's labels are checkpointed to the session's
-checkpoint folder, which keeps the plan short and lets a lost executor
-recompute only the current round.
+reduced map-side. Every round's labels are written as a Parquet table under
+the session's checkpoint folder (shared storage on a cluster) and read back,
+which cuts the lineage, so a lost executor costs at most the current round,
+and computes each round once.
 """
 
 from __future__ import annotations
@@ -14,35 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.session import checkpoint_root
+from logtally.session import scratch_path
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; ``component`` is the
     least node id of the node's component. Raises if ``max_rounds`` is not enough."""
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    base = scratch_path(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    adj = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    adj = stored(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
     nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    labels = nodes.select("node", F.col("node").alias("label"))
+    for round_no in range(max_rounds):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(
-            adj["dst"].alias("node"), labels["label"]
+            adj["dst"].alias("node"), labels["label"], F.lit(None).cast("string").alias("old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        best = own.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = best.join(hop, best["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        new_label = F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
+        labels = stored(
+            best.join(hop, best["label"] == hop["_n"], "left").select(
+                "node", new_label.alias("label"), (new_label != F.col("old")).alias("changed")
+            ),
+            f"round-{round_no:04d}",
         )
-        labels = jumped
-        if changed == 0:
+        if labels.where(F.col("changed")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
+        labels = labels.select("node", "label")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -213,7 +213,7 @@ def late_event_counts(events: DataFrame, late_after_ms: int = 86_400_000) -> Dat
 
 def campaign_report_dedup(events: DataFrame) -> DataFrame:
     """Daily report counting each event id once, from its first-loaded copy."""
-    return campaign_report(first_loaded(events))
+    return campaign_report(first_loaded(events, columns=["created", "campaign", "status", "monthly"]))
 
 
 def campaign_report_rollup(events: DataFrame) -> DataFrame:
