@@ -162,3 +162,33 @@ def key_by(df: DataFrame, key: Column) -> DataFrame:
 def map_values(df: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
     """Transform the value of keyed rows, keeping the key."""
     return df.select("key", fn(F.col("value")).alias("value"))
+
+
+def set_fields(df: DataFrame, where: Column, values: dict[str, Column]) -> DataFrame:
+    """Copy of ``df`` with the named fields set to new values on rows matching ``where``.
+
+    A null value clears the field. Values are cast to the field's type, so the
+    schema does not change.
+    """
+    require_fields(df, list(values))
+    changes = {
+        name: F.when(where, value.cast(df.schema[name].dataType)).otherwise(F.col(name))
+        for name, value in values.items()
+    }
+    return df.withColumns(changes)
+
+
+def clear_fields(df: DataFrame, where: Column, *names: str) -> DataFrame:
+    """Copy of ``df`` with the named fields set to null on rows matching ``where``."""
+    return set_fields(df, where, {n: F.lit(None) for n in names})
+
+
+def sort_output(df: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
+    """Hash-partition by ``key`` (unless ``df`` already is, as after a grouping on it)
+    and sort each partition by ``key``, so every written part file is key-ordered.
+
+    The sort is within partitions only: no global ordering stage and no single
+    task sees all rows.
+    """
+    parts = df if num_partitions is None else df.repartition(num_partitions, key)
+    return parts.sortWithinPartitions(key)

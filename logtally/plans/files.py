@@ -85,11 +85,15 @@ def campaign_report_files(
     """
     since = None if starting_date is None else parse_date_bound(starting_date)
     events = read_mail_log_avro(spark, logs)
-    report = campaign_report(filter_since(events, since))
-    write_avro(report.select(*REPORT_RECORD_FIELDS), output_bi, REPORT_AVRO_SCHEMA, mode)
+    write_report_avro(campaign_report(filter_since(events, since)), output_bi, mode)
     return read_avro(spark, output_bi, REPORT_AVRO_SCHEMA)
 
 
+def write_report_avro(report: DataFrame, out: str, mode: str = "errorifexists") -> None:
+    """Write report rows as Avro report records: fields in record order, all required."""
+    write_avro(report.select(*REPORT_RECORD_FIELDS), out, REPORT_AVRO_SCHEMA, mode)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m logtally.plans.files --logs P --output-bi P [--starting-date D]``."""
     from logtally.session import local_session

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import fold_case, tokenize, tokenize_kept
+from logtally.operators.records import sort_output
 from logtally.operators.sketches import heavy_hitters
 from logtally.sources.tables import read_table
 from logtally.sources.text import read_tsv_pairs, scan_text, write_tsv
@@ -207,7 +208,7 @@ def word_count_files(
     Returns the written files read back.
     """
     counts = lower_word_count(scan_text(spark, input_dir))
-    write_tsv(counts.sortWithinPartitions("word"), output_dir, mode=mode)
+    write_tsv(sort_output(counts, "word"), output_dir, mode=mode)
     return read_tsv_pairs(spark, output_dir)
 
 

@@ -106,3 +106,23 @@ def test_since_filter_is_pushed_to_the_scan(spark, data_root, capsys):
 )
 def test_record_jobs_match_reference_sql(spark, tables, job, sql):
     assert_same_bag(spark_bag(job(spark, tables)), duck_bag(sql, tables))
+
+
+def test_set_and_clear_fields_keep_schema(spark):
+    df = spark.createDataFrame([("a", 1, True), ("b", 2, False)], "id string, visits int, premium boolean")
+    out = R.set_fields(df, F.col("id") == "a", {"visits": F.lit("7"), "premium": F.lit(None)})
+    assert out.schema == df.schema
+    assert sorted(map(tuple, out.collect())) == [("a", 7, None), ("b", 2, False)]
+    cleared = R.clear_fields(df, F.col("visits") > 1, "visits")
+    assert sorted(map(tuple, cleared.collect())) == [("a", 1, True), ("b", None, False)]
+    with pytest.raises(ValueError):
+        R.set_fields(df, F.lit(True), {"Visits": F.lit(1)})
+
+
+def test_sort_output_orders_each_partition(spark):
+    df = spark.createDataFrame([(w,) for w in ["d", "a", "c", "b", "e", "a"]], "word string")
+    parts = R.sort_output(df, "word", 3).rdd.glom().collect()
+    assert sum(len(p) for p in parts) == 6
+    for p in parts:
+        keys = [r.word for r in p]
+        assert keys == sorted(keys)
