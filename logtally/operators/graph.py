@@ -20,7 +20,8 @@ from logtally.session import scratch_path
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; ``component`` is the
-    least node id of the node's component. Raises if ``max_rounds`` is not enough."""
+    least node id of the node's component. A self-edge adds a node without links.
+    Raises if ``max_rounds`` is not enough."""
     spark = edges.sparkSession
     base = scratch_path(spark, "components")
 
@@ -31,9 +32,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    adj = stored(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
+    links = stored(both.distinct(), "edges")
+    adj = links.where(F.col("src") != F.col("dst"))
+    labels = links.select(F.col("src").alias("node")).distinct().select(
+        "node", F.col("node").alias("label")
+    )
     for round_no in range(max_rounds):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(
             adj["dst"].alias("node"), labels["label"], F.lit(None).cast("string").alias("old")

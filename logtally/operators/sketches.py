@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.session import scratch_path
+
 SUMMARY_SCHEMA = "word string, count bigint"
 
 
@@ -59,13 +61,17 @@ def heavy_hitters(words: DataFrame, support: float, error: float, column: str =
     Every token with true count >= ``support * T`` is listed, none with true
     count < ``(support - error) * T``, and each ``est_count`` is within
     ``error * T`` of the truth (``T`` = number of tokens). The summaries are
-    small (``k`` rows per task) and are checkpointed so that the corpus is read
-    once; the total ``T`` is one number brought to the driver.
+    small (``k`` rows per task) and are stored under the session's checkpoint
+    folder, so the corpus is read once; the total ``T`` is one number brought to
+    the driver.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(2.0 / error)
-    summaries = misra_gries_summaries(words, k, column).checkpoint(eager=True)
+    spark = words.sparkSession
+    path = scratch_path(spark, "heavy-hitter-summaries")
+    misra_gries_summaries(words, k, column).write.parquet(path)
+    summaries = spark.read.parquet(path)
     total = summaries.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
     floor = (support - error / 2.0) * total
     merged = (
