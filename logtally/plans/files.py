@@ -21,7 +21,7 @@ from logtally.schemas import (
     REPORT_RECORD_FIELDS,
     REPORT_SCHEMA,
 )
-from logtally.session import scratch_path
+from logtally.session import local_session, scratch_path
 from logtally.sources.avro import read_avro, write_avro
 from logtally.sources.tables import read_table
 
@@ -96,8 +96,6 @@ def write_report_avro(report: DataFrame, out: str, mode: str = "errorifexists")
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m logtally.plans.files --logs P --output-bi P [--starting-date D]``."""
-    from logtally.session import local_session
-
     parser = argparse.ArgumentParser(description="Daily campaign report from Avro mail logs.")
     parser.add_argument("--logs", required=True)
     parser.add_argument("--output-bi", required=True)

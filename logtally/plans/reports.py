@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.time import day_bucket, epoch_ms, hour_bucket
+from logtally.functions.time import day_bucket, epoch_ms, hour_bucket, run_time_ms
 from logtally.operators.aggregates import (
     finish_time_measures,
     merge_time_measures,
@@ -21,7 +21,7 @@ from logtally.operators.aggregates import (
 )
 from logtally.operators.dedup import first_loaded
 from logtally.operators.joins import join_small
-from logtally.operators.records import filter_since
+from logtally.operators.records import filter_since, replace_field, select_field, unpack_record
 from logtally.schemas import REPORT_COLUMNS, REPORT_KEYS
 from logtally.sources.tables import read_table
 
@@ -276,9 +276,6 @@ def status_extract(inputs: DataFrame, since: int | None = None) -> DataFrame:
     derived ``created`` (the run time) and only ``status`` is projected; Catalyst
     removes the unused derivation.
     """
-    from logtally.functions.time import run_time_ms
-    from logtally.operators.records import replace_field, select_field, unpack_record
-
     rows = filter_since(unpack_record(inputs, "input"), since, column="day")
     rows = replace_field(rows, "day", "created", run_time_ms())
     return select_field(rows, "status", "input")

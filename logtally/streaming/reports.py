@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.time import DAY_MS
 from logtally.operators.aggregates import MEAN_PARTS, time_measures
 from logtally.plans.reports import finish_report, partial_report
 from logtally.schemas import MAIL_LOG_SCHEMA, REPORT_COLUMNS, REPORT_KEYS
@@ -100,8 +99,3 @@ def read_watermarked_report(spark: SparkSession, out: str) -> DataFrame:
     """Closed days written by ``run_watermarked_report``, as report rows."""
     return finish_report(spark.read.parquet(out)).select(*REPORT_COLUMNS)
 
-
-__all__ = [
-    "DAY_MS", "read_mail_stream", "read_report_stream_table", "read_watermarked_report",
-    "run_report_stream", "run_watermarked_report",
-]
