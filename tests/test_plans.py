@@ -1,5 +1,7 @@
 """Physical plans: one shuffle per report or count, no Python in the hot path, broadcast catalog."""
 
+from logtally.operators.aggregates import group_count, group_min
+from logtally.operators.joins import join_small
 from logtally.plans import members, reports, words
 
 
@@ -32,3 +34,10 @@ def test_catalog_is_broadcast(spark, data_root, capsys):
     tables = f"{data_root}/sf0.001"
     plan = plan_of(members.campaign_catalog_check_job(spark, tables), capsys)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_join_of_small_report_parts_broadcasts(spark, data_root, capsys):
+    rows = reports.with_day(spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet"))
+    keys = ["day", "campaign", "status", "monthly"]
+    plan = plan_of(join_small(group_count(rows, keys), group_min(rows, keys, "created"), keys), capsys)
+    assert "BroadcastHashJoin" in plan
