@@ -20,6 +20,7 @@ from tests.helpers import assert_same_bag, duck_bag, duck_connect, spark_bag
         (members.bounce_reasons_job, members.BOUNCE_REASONS_SQL),
         (members.campaign_catalog_check_job, members.CAMPAIGN_CATALOG_CHECK_SQL),
         (members.email_domain_counts_job, members.EMAIL_DOMAIN_COUNTS_SQL),
+        (members.campaign_daily_engagement_job, members.CAMPAIGN_DAILY_ENGAGEMENT_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
