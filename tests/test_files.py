@@ -52,7 +52,7 @@ def test_report_files_job(spark, data_root, scratch):
 def test_backfill_rewrites_only_later_days(spark, data_root, scratch):
     events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
     since = 1773187200000
-    first = events.where(F.col("loaded_at") < F.lit("2026-03-11 00:00:00").cast("timestamp"))
+    first = events.where(F.col("loaded_at") < F.timestamp_millis(F.lit(1773187200000)))
     table = f"{scratch}/report"
     files.write_report_by_day(reports.campaign_report(first), table)
     before = {p for p in os.listdir(table) if p.startswith("day=")}
@@ -69,7 +69,7 @@ def test_backfill_rewrites_only_later_days(spark, data_root, scratch):
 
 def test_merge_is_exact_and_idempotent(spark, data_root, scratch):
     events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
-    early = F.col("loaded_at") < F.lit("2026-03-11 00:00:00").cast("timestamp")
+    early = F.col("loaded_at") < F.timestamp_millis(F.lit(1773187200000))
     table = f"{scratch}/merged"
     assert files.merge_report_batch(spark, table, events.where(early), "b1")
     assert files.merge_report_batch(spark, table, events.where(~early), "b2")
