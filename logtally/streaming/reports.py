@@ -22,20 +22,26 @@ def read_mail_stream(spark: SparkSession, landing: str, files_per_trigger: int =
 
 
 def run_report_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    compact_every: int = 20,
 ) -> None:
     """Process every file now in ``landing`` into the running report, then stop.
 
     The aggregation state (count, least and greatest time, exact-mean parts per
     key) is kept in ``checkpoint``; each micro-batch's updated keys are written
-    to ``table``. Running again later picks up only the new files.
+    to ``table``, compacted into a snapshot every ``compact_every`` batches.
+    Running again later picks up only the new files.
     """
     events = read_mail_stream(spark, landing, files_per_trigger)
     state = partial_report(events)
     query = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(keyed_update_sink(table))
+        .foreachBatch(keyed_update_sink(table, REPORT_KEYS, compact_every))
         .trigger(availableNow=True)
         .start()
     )

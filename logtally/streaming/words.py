@@ -16,9 +16,18 @@ TEXT_LINES_SCHEMA = T.StructType([
 
 
 def run_word_count_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    compact_every: int = 20,
 ) -> None:
-    """Fold every text-line file now in ``landing`` into running word counts, then stop."""
+    """Fold every text-line file now in ``landing`` into running word counts, then stop.
+
+    Counts per word live in the checkpoint's state store; updated words are
+    written to ``table`` each micro-batch and compacted every ``compact_every``.
+    """
     lines = (
         spark.readStream.schema(TEXT_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -28,7 +37,7 @@ def run_word_count_stream(
     query = (
         word_count(lines).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(keyed_update_sink(table))
+        .foreachBatch(keyed_update_sink(table, ["word"], compact_every))
         .trigger(availableNow=True)
         .start()
     )
