@@ -124,3 +124,13 @@ def test_report_laws(spark, tables):
     assert bad.count() == 0
     again = reports.campaign_report(events.repartition(3, "id"))
     assert_same_bag(spark_bag(again), spark_bag(out))
+
+
+def test_command_line_runs_a_job(data_root, scratch):
+    from logtally.__main__ import available_jobs, main
+
+    assert "campaign_report" in available_jobs()
+    assert main(["campaign_report", "--tables", f"{data_root}/sf0.001", "--output", f"{scratch}/out"]) == 0
+    import os
+
+    assert os.path.exists(f"{scratch}/out/_SUCCESS")
