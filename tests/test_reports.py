@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logtally.__main__ import available_jobs, main
 from logtally.operators.aggregates import group_count, group_max, group_mean, group_min
 from logtally.plans import reports
 from tests.helpers import assert_same_bag, duck_bag, spark_bag
@@ -127,10 +130,6 @@ def test_report_laws(spark, tables):
 
 
 def test_command_line_runs_a_job(data_root, scratch):
-    from logtally.__main__ import available_jobs, main
-
     assert "campaign_report" in available_jobs()
     assert main(["campaign_report", "--tables", f"{data_root}/sf0.001", "--output", f"{scratch}/out"]) == 0
-    import os
-
     assert os.path.exists(f"{scratch}/out/_SUCCESS")
