@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from logtally.plans import files, logs, members, model, reports, words
-from logtally.session import local_session
+from logtally.session import job_session
 
 MODULES = [reports, words, members, logs, files, model]
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.tables or not args.output:
         parser.error("--tables and --output are required")
-    spark = local_session(f"logtally-{args.job}")
+    spark = job_session(f"logtally-{args.job}")
     result = jobs[args.job](spark, args.tables)
     writer = result.write.mode("overwrite" if args.overwrite else "errorifexists")
     if args.format == "csv":

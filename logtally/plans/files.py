@@ -21,7 +21,7 @@ from logtally.schemas import (
     REPORT_RECORD_FIELDS,
     REPORT_SCHEMA,
 )
-from logtally.session import local_session, scratch_path
+from logtally.session import job_session, scratch_path
 from logtally.sources.avro import read_avro, write_avro
 from logtally.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.starting_date is not None:
         parse_date_bound(args.starting_date)
-    spark = local_session("campaign_report_files")
+    spark = job_session("campaign_report_files")
     campaign_report_files(
         spark, args.logs, args.output_bi, args.starting_date,
         "overwrite" if args.overwrite else "errorifexists",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import fold_case, tokenize, tokenize_kept
 from logtally.operators.records import sort_output
 from logtally.operators.sketches import heavy_hitters
-from logtally.session import local_session
+from logtally.session import job_session
 from logtally.sources.tables import read_table
 from logtally.sources.text import read_tsv_pairs, scan_text, write_tsv
 
@@ -220,7 +220,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--overwrite", action="store_true")
     args = parser.parse_args(argv)
-    spark = local_session("word_count_files")
+    spark = job_session("word_count_files")
     word_count_files(spark, args.input, args.output, "overwrite" if args.overwrite else "errorifexists")
 
 

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def job_session(app_name: str = "logtally") -> SparkSession:
+    """The session for a command-line job.
+
+    Under ``spark-submit`` the cluster's master and settings are used as given;
+    a plain ``python`` run gets a local session with the UI off.
+    """
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+    )
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.master("local[*]").config("spark.ui.enabled", "false")
+    return builder.getOrCreate()
+
+
 def local_session(app_name: str = "logtally", cores: str = "*") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
     return (
