@@ -101,7 +101,13 @@ def patch_outcomes(events: DataFrame, patches: DataFrame) -> DataFrame:
     ``superseded``, checked in that order."""
     known = F.col("field").isin(MAIL_FIELDS)
     parses = value_parses(F.col("field"), F.col("value"))
-    ids = events.select("id").distinct().select("id", F.lit(True).alias("_has_event"))
+    # Only ids named by patches matter: the semi-join keeps the log's id column
+    # from being de-duplicated as a whole (and is broadcast when patches are few).
+    named = patches.select("id").distinct()
+    ids = (
+        events.select("id").join(named, "id", "left_semi").distinct()
+        .select("id", F.lit(True).alias("_has_event"))
+    )
     wins = winning_patches(patches).select(
         "id", "field", F.col("patched_at").alias("_w_at"), F.col("value").alias("_w_value")
     )
