@@ -7,6 +7,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from logtally.operators.aggregates import MEAN_PARTS, merge_time_measures
 from logtally.operators.quality import is_complete, validate_records
@@ -173,8 +174,8 @@ def merge_report_batch(spark: SparkSession, table: str, events: DataFrame, batch
     state = _merge_state(events)
     try:
         seen = _versions(spark, table).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
         seen = []
     if any(str(r["batch"]) == str(batch) for r in seen):
