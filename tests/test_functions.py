@@ -1,4 +1,8 @@
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.functions import (
@@ -82,3 +86,34 @@ def test_run_time_is_one_value(spark):
     df = spark.range(1000).withColumnRenamed("id", "x").repartition(8)
     out = stamp_run_time(df)
     assert out.select(F.countDistinct("run_at")).first()[0] == 1
+
+
+ALPHABET = st.sampled_from(list(" \t\n\x0b\f\r 　abcXYZ,.;'\"-éΣİ日"))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=20))
+def test_tokenize_matches_regex_on_random_text(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, line string")
+    got = {r.i: (r.t, r.k) for r in df.select("i", tokenize("line").alias("t"), tokenize_kept("line").alias("k")).collect()}
+    for i, text in enumerate(texts):
+        plain = re.findall(r"[^ \t\n\x0b\f\r]+", text)
+        if text == "":
+            kept = [""]
+        elif not plain:
+            kept = []
+        elif text[0] in " \t\n\x0b\f\r":
+            kept = [""] + plain
+        else:
+            kept = plain
+        assert got[i] == (plain, kept)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.integers(min_value=-(2**60), max_value=2**60), min_size=1, max_size=20))
+def test_buckets_match_floor_division(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "created bigint")
+    rows = df.select("created", day_bucket("created").alias("d"), hour_bucket("created").alias("h")).collect()
+    for r in rows:
+        assert r.d == (r.created // 86_400_000) * 86_400_000
+        assert r.h == (r.created // 3_600_000) * 3_600_000
