@@ -31,7 +31,7 @@ def run_ingest(
     accepted: str,
     quarantine: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Ingest every mail-log file now in ``landing``, then stop.
 

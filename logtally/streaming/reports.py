@@ -11,14 +11,16 @@ from logtally.schemas import MAIL_LOG_SCHEMA, REPORT_COLUMNS, REPORT_KEYS
 from logtally.streaming.sinks import keyed_update_sink, latest_by_key
 
 
-def read_mail_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Mail-log Parquet files arriving under ``landing``, oldest first, with the log schema."""
-    return (
-        spark.readStream.schema(MAIL_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+def read_mail_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Mail-log Parquet files arriving under ``landing``, oldest first, with the log schema.
+
+    ``files_per_trigger`` bounds the files per micro-batch; by default each
+    micro-batch takes every file that has arrived.
+    """
+    reader = spark.readStream.schema(MAIL_LOG_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def run_report_stream(
@@ -26,7 +28,7 @@ def run_report_stream(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     compact_every: int = 20,
 ) -> None:
     """Process every file now in ``landing`` into the running report, then stop.
@@ -62,7 +64,7 @@ def run_watermarked_report(
     out: str,
     checkpoint: str,
     lateness: str = "2 days",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     max_clock_skew_ms: int = 86_400_000,
 ) -> None:
     """Daily report over event-time day windows, each day emitted once when closed.

@@ -20,7 +20,7 @@ def run_word_count_stream(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     compact_every: int = 20,
 ) -> None:
     """Fold every text-line file now in ``landing`` into running word counts, then stop.
@@ -28,12 +28,10 @@ def run_word_count_stream(
     Counts per word live in the checkpoint's state store; updated words are
     written to ``table`` each micro-batch and compacted every ``compact_every``.
     """
-    lines = (
-        spark.readStream.schema(TEXT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(TEXT_LINES_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    lines = reader.parquet(landing)
     query = (
         word_count(lines).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
