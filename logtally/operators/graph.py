@@ -29,13 +29,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         df.write.parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
+    # Both directions of every edge from one projection, de-duplicated once.
+    both = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
+                F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
+            )
+        ).alias("e")
+    ).select("e.src", "e.dst")
     links = stored(both.distinct(), "edges")
     adj = links.where(F.col("src") != F.col("dst"))
-    labels = links.select(F.col("src").alias("node")).distinct().select(
-        "node", F.col("node").alias("label")
+    # Start from each node's least neighbour (or itself): one grouped minimum
+    # over the links, the first propagation step without a join.
+    labels = links.groupBy(F.col("src").alias("node")).agg(
+        F.min(F.least(F.col("src"), F.col("dst"))).alias("label")
     )
     for round_no in range(max_rounds):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(
