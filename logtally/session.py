@@ -43,13 +43,17 @@ def local_session(app_name: str = "logtally", cores: str = "*") -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is
-    created and registered, so that later calls agree on it.
+    When a local session has none (a local run or a test), a fresh local folder
+    is created and registered, so that later calls agree on it. A cluster
+    session without one is refused: a driver-local folder is not visible to
+    executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="logtally-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

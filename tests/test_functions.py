@@ -63,6 +63,7 @@ def test_time_buckets(spark, created, day, hour):
     assert (row.d, row.h) == (day, hour)
 
 
+# Addresses made up for the test.
 @pytest.mark.parametrize(
     "email, domain, normal",
     [

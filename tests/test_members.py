@@ -76,6 +76,7 @@ def test_identity_groups_match_union_find(spark, tables):
 
 
 def test_identity_groups_ignore_address_case(spark):
+    # Members and addresses made up for the test.
     rows = [("1", " A@X.org"), ("2", "a@x.org"), ("3", "b@x.org"), ("3", "c@x.org"), ("4", "C@x.org "), ("5", None)]
     df = spark.createDataFrame(rows, "memberId string, email string")
     got = {r.memberId: (r.group_id, r.members) for r in members.member_identity_groups(df).collect()}

@@ -12,6 +12,7 @@ T1 = dt.datetime(2026, 3, 2, 12, 0, 0)
 
 
 def event(id_, **kw):
+    """A mail event made up for the test."""
     base = dict(status="sent", email="a@x.org", reason="none", memberId="1", campaign="c", created=10,
                 id=id_, lang="en", premium=False, visits=1, adId=None, monthly=False, templateId=3, loaded_at=T0)
     base.update(kw)

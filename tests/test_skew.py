@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 1, 5)
 
 @pytest.fixture(scope="module")
 def hot_rows():
+    """Mail events made up for the test: a third belong to one id, member and campaign."""
     rnd = random.Random(9)
     rows = []
     for i in range(9000):
