@@ -21,14 +21,18 @@ from logtally.session import scratch_path
 SUMMARY_SCHEMA = "word string, count bigint"
 
 
-def _summarize(k: int, column: str):
+def _summarize(k: int, column: str, pattern: str | None):
     def run(batches):
+        import re
+
         import pandas as pd
 
+        token = re.compile(pattern) if pattern else None
         counts = None
         total = 0
         for pdf in batches:
-            words = pdf[column].dropna()
+            values = pdf[column].dropna()
+            words = values.str.findall(token).explode().dropna() if token else values
             total += len(words)
             if words.empty:
                 continue
@@ -47,15 +51,24 @@ def _summarize(k: int, column: str):
     return run
 
 
-def misra_gries_summaries(words: DataFrame, k: int, column: str = "word") -> DataFrame:
+def misra_gries_summaries(
+    df: DataFrame, k: int, column: str = "word", pattern: str | None = None
+) -> DataFrame:
     """Per-task summaries ``(word, count)``: at most ``k`` lower-bound counters per task,
-    plus one ``(null, tokens seen)`` row per task."""
-    return words.select(F.col(column).alias("word")).mapInPandas(
-        _summarize(k, "word"), SUMMARY_SCHEMA
+    plus one ``(null, tokens seen)`` row per task.
+
+    ``column`` holds one token per row, or, with ``pattern``, text whose tokens
+    are the regex matches of ``pattern``; splitting text in the task sends one
+    row per line instead of one per token through Arrow.
+    """
+    return df.select(F.col(column).alias("value")).mapInPandas(
+        _summarize(k, "value", pattern), SUMMARY_SCHEMA
     )
 
 
-def heavy_hitters(words: DataFrame, support: float, error: float, column: str = "word") -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, support: float, error: float, column: str = "word", pattern: str | None = None
+) -> DataFrame:
     """Tokens whose count may reach ``support`` of all tokens, with estimated counts.
 
     Every token with true count >= ``support * T`` is listed, none with true
@@ -68,9 +81,9 @@ def heavy_hitters(words: DataFrame, support: float, error: float, column: str =
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(2.0 / error)
-    spark = words.sparkSession
+    spark = df.sparkSession
     path = scratch_path(spark, "heavy-hitter-summaries")
-    misra_gries_summaries(words, k, column).write.parquet(path)
+    misra_gries_summaries(df, k, column, pattern).write.parquet(path)
     summaries = spark.read.parquet(path)
     total = summaries.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
     floor = (support - error / 2.0) * total

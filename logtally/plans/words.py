@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.text import fold_case, tokenize, tokenize_kept
+from logtally.functions.text import TOKEN_PATTERN, fold_case, tokenize, tokenize_kept
 from logtally.operators.records import sort_output
 from logtally.operators.sketches import heavy_hitters
 from logtally.session import job_session
@@ -164,8 +164,12 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter tokens (count >= ``support`` of all tokens) from bounded-memory summaries."""
-    return heavy_hitters(words_of(lines), support=support, error=error)
+    """Heavy-hitter tokens (count >= ``support`` of all tokens) from bounded-memory summaries.
+
+    Lines go to the summarizing tasks whole and are split there with the same
+    token pattern as ``tokenize``, which moves far fewer rows through Arrow.
+    """
+    return heavy_hitters(lines, support=support, error=error, column="line", pattern=TOKEN_PATTERN)
 
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
