@@ -1,6 +1,7 @@
 """Run a job over a folder of tables and write its result.
 
     python -m logtally campaign_report --tables /data/tables --output /data/out/report
+    python -m logtally campaign_report_since --param since=1773187200000 --tables ... --output ...
     python -m logtally --list
 
 Jobs are the ``<name>_job(spark, tables_dir)`` functions of ``logtally.plans``.
@@ -28,6 +29,16 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    try:
+        return name, int(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m logtally", description=__doc__.split("\n")[0])
@@ -36,6 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="job parameter, such as since=1773187200000 or status=bounced",
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -43,8 +58,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.tables or not args.output:
         parser.error("--tables and --output are required")
+    params = dict(_parse_param(p) for p in args.param)
     spark = job_session(f"logtally-{args.job}")
-    result = jobs[args.job](spark, args.tables)
+    result = jobs[args.job](spark, args.tables, **params)
     writer = result.write.mode("overwrite" if args.overwrite else "errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

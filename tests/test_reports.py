@@ -133,3 +133,6 @@ def test_command_line_runs_a_job(data_root, scratch):
     assert "campaign_report" in available_jobs()
     assert main(["campaign_report", "--tables", f"{data_root}/sf0.001", "--output", f"{scratch}/out"]) == 0
     assert os.path.exists(f"{scratch}/out/_SUCCESS")
+    args = ["filter_status", "--param", "status=sent", "--tables", f"{data_root}/sf0.001", "--output", f"{scratch}/sent"]
+    assert main(args) == 0
+    assert os.path.exists(f"{scratch}/sent/_SUCCESS")
