@@ -131,7 +131,8 @@ STATUS_EXTRACT_SQL = """
 SELECT input.status AS input FROM mail_inputs WHERE input.day >= 1773187200000
 """
 
-STREAM_SINCE = 1_773_187_200_000
+# Default lower bound of the bounded jobs: 2026-03-11 00:00 UTC in epoch milliseconds.
+DEFAULT_SINCE = 1_773_187_200_000
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -290,7 +291,7 @@ def campaign_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_report_since_job(
-    spark: SparkSession, tables_dir: str, since: int = STREAM_SINCE
+    spark: SparkSession, tables_dir: str, since: int = DEFAULT_SINCE
 ) -> DataFrame:
     """Daily campaign report over events at or after ``since`` (epoch ms, inclusive)."""
     return campaign_report(read_table(spark, tables_dir, "mail_events"), since=since)
@@ -328,5 +329,5 @@ def input_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return input_report(read_table(spark, tables_dir, "mail_inputs"))
 
 
-def status_extract_job(spark: SparkSession, tables_dir: str, since: int = STREAM_SINCE) -> DataFrame:
+def status_extract_job(spark: SparkSession, tables_dir: str, since: int = DEFAULT_SINCE) -> DataFrame:
     return status_extract(read_table(spark, tables_dir, "mail_inputs"), since=since)
