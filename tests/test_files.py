@@ -77,3 +77,9 @@ def test_merge_is_exact_and_idempotent(spark, data_root, scratch):
     assert not files.merge_report_batch(spark, table, events.where(~early), "b2")
     assert spark_bag(files.read_merged_report(spark, table)) == once
     assert once == spark_bag(reports.campaign_report(events))
+
+
+def test_report_files_command_rejects_bad_date_first(scratch):
+    with pytest.raises(ValueError):
+        files.main(["--logs", f"{scratch}/none", "--output-bi", f"{scratch}/bi", "--starting-date", "2026-3-11"])
+    assert not os.path.exists(f"{scratch}/bi")
