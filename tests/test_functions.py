@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.functions import (
+    TOKEN_PATTERN,
     day_bucket,
     email_domain,
     fold_case,
@@ -99,6 +100,8 @@ def test_tokenize_matches_regex_on_random_text(spark, texts):
     got = {r.i: (r.t, r.k) for r in df.select("i", tokenize("line").alias("t"), tokenize_kept("line").alias("k")).collect()}
     for i, text in enumerate(texts):
         plain = re.findall(r"[^ \t\n\x0b\f\r]+", text)
+        # The same pattern string splits text inside Python tasks.
+        assert re.findall(TOKEN_PATTERN, text) == plain
         if text == "":
             kept = [""]
         elif not plain:
