@@ -4,7 +4,9 @@ Labels start as the node ids and repeatedly take the least label among a
 node's neighbours (min-label propagation), followed by one pointer-jumping
 step (a node adopts its label's label), which shortens long chains
 geometrically. Every round is a join and a grouped minimum, so hub nodes are
-reduced map-side. Every round's labels are written as a Parquet table under
+reduced map-side, and every join reads stored inputs, so both of its inputs are
+shuffles and adaptive execution can split a hub's or a giant component's
+partition. Every round's labels are written as a Parquet table under
 the session's checkpoint folder (shared storage on a cluster) and read back,
 which cuts the lineage, so a lost executor costs at most the current round,
 and computes each round once.
@@ -42,8 +44,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     adj = links.where(F.col("src") != F.col("dst"))
     # Start from each node's least neighbour (or itself): one grouped minimum
     # over the links, the first propagation step without a join.
-    labels = links.groupBy(F.col("src").alias("node")).agg(
-        F.min(F.least(F.col("src"), F.col("dst"))).alias("label")
+    labels = stored(
+        links.groupBy(F.col("src").alias("node")).agg(
+            F.min(F.least(F.col("src"), F.col("dst"))).alias("label")
+        ),
+        "round-start",
     )
     for round_no in range(max_rounds):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(
@@ -53,7 +58,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         best = own.unionByName(offers).groupBy("node").agg(
             F.min("label").alias("label"), F.max("old").alias("old")
         )
-        hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
+        # Pointer jump through the stored labels of the previous round: both
+        # join inputs are shuffles, so a label shared by a giant component can
+        # be split by the adaptive skew-join rule.
+        hop = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         new_label = F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
         labels = stored(
             best.join(hop, best["label"] == hop["_n"], "left").select(

@@ -31,3 +31,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     cheap, and beyond the bound the join falls back to a shuffled join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def stored_side(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the session's checkpoint folder and read back.
+
+    Adaptive execution splits a skewed join partition only when both join
+    inputs are plain shuffle outputs. An aggregated side is already partitioned
+    by its grouping key, so Spark joins it without a shuffle of its own (and
+    drops an explicit ``repartition`` as redundant); the hot key of the other
+    side then stays in one task. Read back from storage, the side has no known
+    partitioning, both inputs are shuffled on the join key, and the skew rule
+    can split the hot partition. It also computes the side once and cuts its
+    lineage.
+    """
+    from logtally.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.operators.joins import stored_side
 from logtally.schemas import MAIL_FIELDS, MAIL_RECORD_SCHEMA
 
 
@@ -84,7 +85,7 @@ def patch_records(events: DataFrame, patches: DataFrame) -> DataFrame:
         F.first(F.struct(F.lit(True).alias("set"), F.col("value").alias("value"))
     ))
     per_id = per_id.select("_id", *[F.col(f"`{f}`").alias(f"_p_{f}") for f in MAIL_FIELDS])
-    joined = events.join(per_id, F.col("id") == F.col("_id"), "left")
+    joined = events.join(stored_side(per_id, "patches-by-id"), F.col("id") == F.col("_id"), "left")
     out = []
     for c in events.columns:
         if c in MAIL_FIELDS:
@@ -101,11 +102,12 @@ def patch_outcomes(events: DataFrame, patches: DataFrame) -> DataFrame:
     ``superseded``, checked in that order."""
     known = F.col("field").isin(MAIL_FIELDS)
     parses = value_parses(F.col("field"), F.col("value"))
-    # Only ids named by patches matter: the semi-join keeps the log's id column
-    # from being de-duplicated as a whole (and is broadcast when patches are few).
+    # The log's ids are de-duplicated first: map-side partial aggregation
+    # collapses an id repeated on a third of all rows before any shuffle, and
+    # the semi-join then meets aggregated, co-partitioned inputs.
     named = patches.select("id").distinct()
     ids = (
-        events.select("id").join(named, "id", "left_semi").distinct()
+        events.select("id").distinct().join(named, "id", "left_semi")
         .select("id", F.lit(True).alias("_has_event"))
     )
     wins = winning_patches(patches).select(

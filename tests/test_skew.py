@@ -1,5 +1,6 @@
 """Hot keys: one id, member or campaign holding a third of all rows."""
 
+import contextlib
 import datetime as dt
 import random
 from collections import Counter, defaultdict
@@ -92,3 +93,69 @@ def test_funnel_and_activity_with_hot_member(hot_events, hot_rows):
     for r in hot_rows:
         camps[r[3]].add(r[4])
     assert act == {m: (events[m], len(camps[m])) for m in events}
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@contextlib.contextmanager
+def settings_for_split(spark):
+    """Sort-merge joins only, and small sizes, so a hot partition counts as skewed."""
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def final_plan(df, capsys):
+    df.collect()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_hot_id_partition_is_split_in_patch_join(spark, capsys):
+    # A third of the rows share one id; rows made up for the test.
+    rows = [
+        ("sent", "a@x.org", "none" * 20, "m", "c", 1, "id-hot" if i % 3 == 0 else f"id{i}", "en", False, 1, None, False, 1, T0)
+        for i in range(60000)
+    ]
+    events = spark.createDataFrame(rows, MAIL_LOG_SCHEMA)
+    patches = spark.createDataFrame(
+        [("id-hot", "status", "clicked", T0)] + [(f"id{i}", "visits", "5", T0) for i in range(1, 60000, 7)],
+        "id string, field string, value string, patched_at timestamp",
+    )
+    with settings_for_split(spark):
+        out = patch_records(events, patches)
+        plan = final_plan(out, capsys)
+        assert out.where(F.col("status") == "clicked").count() == 20000
+    assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_hub_partitions_are_split_in_component_rounds(spark):
+    from logtally.operators.graph import connected_components
+
+    edges = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hub"))
+        .otherwise(F.concat(F.lit("p"), (F.col("id") / 2).cast("long").cast("string")))
+        .alias("src"),
+        F.concat(F.lit("n"), F.col("id").cast("string")).alias("dst"),
+    )
+    with settings_for_split(spark):
+        comp = connected_components(edges)
+        sizes = Counter(r.component for r in comp.collect())
+    hub_nodes = 1 + 20000
+    assert sizes.most_common(1)[0][1] == hub_nodes
