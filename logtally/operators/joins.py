@@ -1,10 +1,10 @@
-"""Null-safe equi-join of report parts.
+"""Joins: null-safe joins of report parts, size-checked broadcasts, and join
+inputs kept eligible for skew splitting.
 
-The right side is meant to be small (one row per report key). No broadcast is
-forced: with adaptive execution on, Spark measures both sides after their
-shuffle and switches to a broadcast hash join only when the measured side is
-under ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond it the join
-stays a sort-merge join, and skewed partitions are split by the skew-join rule.
+``join_small`` forces no broadcast: with adaptive execution on, Spark measures
+both sides after their shuffle and switches to a broadcast hash join only when
+the measured side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+beyond it the join stays a sort-merge join.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.session import scratch_path
+
 
 def join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join on ``keys`` where a null key equals a null key; keys are kept once."""
@@ -45,8 +47,6 @@ def stored_side(df: DataFrame, name: str) -> DataFrame:
     can split the hot partition. It also computes the side once and cuts its
     lineage.
     """
-    from logtally.session import scratch_path
-
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
