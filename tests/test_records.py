@@ -126,3 +126,30 @@ def test_sort_output_orders_each_partition(spark):
     for p in parts:
         keys = [r.word for r in p]
         assert keys == sorted(keys)
+
+
+def test_flat_map_build_derive_filter(spark):
+    from logtally.functions import tokenize
+
+    lines = spark.createDataFrame([("a b",), ("",), ("c",)], "line string")
+    words = R.flat_map(lines, tokenize("line"), "word")
+    assert sorted(r.word for r in words.collect()) == ["a", "b", "c"]
+    built = R.build_record(words, word=F.col("word"), count=F.lit(1).cast("long"))
+    assert built.columns == ["word", "count"] and built.schema["count"].dataType == T.LongType()
+    derived = R.derive_column(built, "upper", F.upper("word"))
+    assert derived.columns == ["word", "count", "upper"]
+    assert [r.word for r in R.filter_rows(derived, F.col("upper") == "B").collect()] == ["b"]
+
+
+def test_scan_text_lines_and_paths(spark, scratch):
+    import os
+
+    from logtally.sources.text import scan_text
+
+    os.makedirs(f"{scratch}/in/sub")
+    with open(f"{scratch}/in/a.txt", "wb") as f:
+        f.write(b"one two\r\n\r\nthree\n")
+    with open(f"{scratch}/in/sub/b.txt", "wb") as f:
+        f.write("Ünïcode line".encode())
+    rows = sorted((os.path.basename(r.path), r.line) for r in scan_text(spark, f"{scratch}/in").collect())
+    assert rows == [("a.txt", ""), ("a.txt", "one two"), ("a.txt", "three"), ("b.txt", "Ünïcode line")]
