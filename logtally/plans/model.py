@@ -44,7 +44,7 @@ def bounce_features(events: DataFrame) -> DataFrame:
 REG_GRID = [0.001, 0.01, 0.1, 1.0]
 
 
-def bounce_pipeline(max_iter: int = 15) -> tuple[Pipeline, LogisticRegression]:
+def bounce_estimator(max_iter: int = 15) -> tuple[Pipeline, LogisticRegression]:
     hasher = FeatureHasher(
         inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=1 << 18,
         categoricalCols=["f_premium", "f_monthly", "f_has_ad"],
@@ -61,7 +61,7 @@ def train_bounce_model(events: DataFrame, max_iter: int = 15, seed: int = 7) ->
     of memorising campaigns or domains.
     """
     train = bounce_features(events.where(F.col("status").isNotNull()))
-    pipeline, lr = bounce_pipeline(max_iter)
+    pipeline, lr = bounce_estimator(max_iter)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
     search = TrainValidationSplit(
         estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
