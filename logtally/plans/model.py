@@ -57,7 +57,8 @@ def train_bounce_model(events: DataFrame, max_iter: int = 15, seed: int = 7) ->
     """Fit the model on labelled events (rows with a status).
 
     The regularization strength is chosen by log loss on a held-out fifth of
-    the rows, then the pipeline is refitted on all rows, so fields without signal shrink toward the base rate instead
+    the rows (the candidate fits run concurrently), then the model is refitted
+    on all rows, so fields without signal shrink toward the base rate instead
     of memorising campaigns or domains.
     """
     train = bounce_features(events.where(F.col("status").isNotNull()))
@@ -65,6 +66,7 @@ def train_bounce_model(events: DataFrame, max_iter: int = 15, seed: int = 7) ->
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
     search = TrainValidationSplit(
         estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+        parallelism=len(REG_GRID),
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
     )
     return search.fit(train).bestModel
