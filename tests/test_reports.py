@@ -136,3 +136,40 @@ def test_command_line_runs_a_job(data_root, scratch):
     args = ["filter_status", "--param", "status=sent", "--tables", f"{data_root}/sf0.001", "--output", f"{scratch}/sent"]
     assert main(args) == 0
     assert os.path.exists(f"{scratch}/sent/_SUCCESS")
+
+
+ROW = st.tuples(
+    st.sampled_from(["sent", "Sent", " sent", "bounced", None]),
+    st.sampled_from(["a", "a ", "", None]),
+    st.sampled_from([True, False, None]),
+    st.one_of(st.none(), st.integers(min_value=-3 * 86_400_000, max_value=3 * 86_400_000),
+              st.sampled_from([0, -1, 86_399_999, 86_400_000, 2**40])),
+)
+
+
+def brute_force_report(data):
+    groups = {}
+    for status, campaign, monthly, created in data:
+        day = None if created is None else created - created % 86_400_000
+        groups.setdefault((day, campaign, status, monthly), []).append(created)
+    out = []
+    for (day, campaign, status, monthly), times in groups.items():
+        vals = [t for t in times if t is not None]
+        if vals:
+            total = sum(vals)
+            mean = abs(total) // len(vals) * (1 if total >= 0 else -1)
+            out.append((day, campaign, status, len(times), min(vals), mean, max(vals), monthly))
+        else:
+            out.append((day, campaign, status, len(times), None, None, None, monthly))
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(ROW, min_size=0, max_size=60))
+def test_report_matches_brute_force(spark, data):
+    df = spark.createDataFrame(data, SCHEMA)
+    assert rows(reports.campaign_report(df)) == rows_of(brute_force_report(data))
+
+
+def rows_of(tuples):
+    return sorted(tuples, key=lambda t: tuple((v is None, v if v is not None else 0) for v in t))
