@@ -1,10 +1,13 @@
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logtally.operators.quality import patch_outcomes, patch_records, validate_records
 from logtally.plans import logs
-from logtally.schemas import MAIL_LOG_SCHEMA
+from logtally.schemas import MAIL_FIELDS, MAIL_LOG_SCHEMA
 from tests.helpers import assert_same_bag, duck_bag, spark_bag
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -113,3 +116,60 @@ def test_sample_is_seeded_and_within_bounds(spark, data_root):
     k = a.count()
     assert abs(k - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5
     assert a.subtract(events).count() == 0
+
+
+FIELDS = ["status", "visits", "premium", "created", "Status", "colour"]
+VALUES = [None, "x", "y", "7", "+3", "n/a", "true", "false", "yes", "99999999999"]
+TIMES = [T0, T1]
+
+
+def parses(field, value):
+    if value is None or field == "status":
+        return True
+    if field in ("premium",):
+        return value in ("true", "false")
+    if not re.fullmatch(r"[+-]?[0-9]+", value):
+        return False
+    limit = 2**63 if field == "created" else 2**31
+    return -limit <= int(value) < limit
+
+
+def brute_force_patch(events, patches):
+    usable = [p for p in patches if p[1] in MAIL_FIELDS and parses(p[1], p[2])]
+    best = {}
+    for pid, field, value, at in usable:
+        rank = (at, value is not None, value or "")
+        if (pid, field) not in best or rank > best[(pid, field)][0]:
+            best[(pid, field)] = (rank, value)
+    names = [f.name for f in MAIL_LOG_SCHEMA.fields]
+    out = []
+    for row in events:
+        r = dict(zip(names, row))
+        for (pid, field), (_, value) in best.items():
+            if pid == r["id"]:
+                if value is None:
+                    r[field] = None
+                elif field == "premium":
+                    r[field] = value == "true"
+                elif field in ("visits", "created"):
+                    r[field] = int(value)
+                else:
+                    r[field] = value
+        out.append(tuple(r[n] for n in names))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.sampled_from(["e1", "e2", "e3"]), min_size=1, max_size=6),
+    st.lists(
+        st.tuples(st.sampled_from(["e1", "e2", "zz"]), st.sampled_from(FIELDS), st.sampled_from(VALUES), st.sampled_from(TIMES)),
+        max_size=12,
+    ),
+)
+def test_patches_match_brute_force(spark, ids, patches):
+    events = [event(i) for i in ids]
+    ev = spark.createDataFrame(events, MAIL_LOG_SCHEMA)
+    pa = spark.createDataFrame(patches, "id string, field string, value string, patched_at timestamp")
+    got = sorted(map(repr, map(tuple, patch_records(ev, pa).collect())))
+    assert got == sorted(map(repr, brute_force_patch(events, patches)))
