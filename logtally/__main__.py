@@ -54,7 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        width = max(len(n) for n in jobs)
+        for name in sorted(jobs):
+            doc = (jobs[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     if not args.tables or not args.output:
         parser.error("--tables and --output are required")

@@ -93,22 +93,27 @@ def read_validated(spark: SparkSession, out: str, accepted: bool) -> DataFrame:
 
 
 def filter_status_job(spark: SparkSession, tables_dir: str, status: str = "bounced") -> DataFrame:
+    """Events whose status equals ``status`` exactly (case and spaces matter)."""
     return filter_status(read_table(spark, tables_dir, "mail_events"), status)
 
 
 def stamp_run_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event plus ``run_at``: the query's wall-clock time in epoch ms, one value per run."""
     return stamp_run_time(read_table(spark, tables_dir, "mail_events"))
 
 
 def sample_mail_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row kept independently with probability ``fraction`` (Bernoulli sampling per task)."""
     return sample_mail_events(read_table(spark, tables_dir, "mail_events"))
 
 
 def distinct_mail_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct full row of the mail log; repeated rows removed."""
     return distinct_rows(read_table(spark, tables_dir, "mail_events"))
 
 
 def duplicate_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids on two or more rows, with row count, distinct load times and first and last load."""
     return duplicate_ids(read_table(spark, tables_dir, "mail_events"))
 
 
@@ -125,22 +130,26 @@ def validate_mail_events_job(
 
 
 def patch_mail_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mail event with the winning field corrections applied."""
     return patch_records(
         read_table(spark, tables_dir, "mail_events"), read_table(spark, tables_dir, "mail_patches")
     )
 
 
 def patch_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every correction with its outcome: applied, superseded, no event, bad value or unknown field."""
     return patch_outcomes(
         read_table(spark, tables_dir, "mail_events"), read_table(spark, tables_dir, "mail_patches")
     )
 
 
 def put_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed input records with the constant field ``tal = 'cual'`` appended."""
     return put_field(read_table(spark, tables_dir, "mail_inputs"), "input", "tal", F.lit("cual"))
 
 
 def pop_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed input records split into the value of ``day`` and the record without it."""
     return pop_field(read_table(spark, tables_dir, "mail_inputs"), "input", "day")
 
 

@@ -87,4 +87,5 @@ def bounce_risk_model(events: DataFrame) -> DataFrame:
 
 
 def bounce_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on every labelled event and score every event. Reads the tables under ``tables_dir``."""
     return bounce_risk_model(read_table(spark, tables_dir, "mail_events"))

@@ -298,36 +298,45 @@ def campaign_report_since_job(
 
 
 def campaign_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time report per campaign, status and monthly flag."""
     return campaign_totals(read_table(spark, tables_dir, "mail_events"))
 
 
 def daily_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per UTC day and status across campaigns. Reads the tables under ``tables_dir``."""
     return daily_status_counts(read_table(spark, tables_dir, "mail_events"))
 
 
 def hourly_send_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per UTC hour start and status, for rows with an event time."""
     return hourly_send_volume(read_table(spark, tables_dir, "mail_events"))
 
 
 def campaign_status_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each status among the events of a (day, campaign, monthly)."""
     return campaign_status_shares(read_table(spark, tables_dir, "mail_events"))
 
 
 def late_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: rows, rows loaded more than ``late_after_ms`` after the event, worst delay."""
     return late_event_counts(read_table(spark, tables_dir, "mail_events"))
 
 
 def campaign_report_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report counting each event id once, from its first-loaded copy."""
     return campaign_report_dedup(read_table(spark, tables_dir, "mail_events"))
 
 
 def campaign_report_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report plus subtotals per (day, campaign) and per day, told apart by ``level``."""
     return campaign_report_rollup(read_table(spark, tables_dir, "mail_events"))
 
 
 def input_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed input records counted per (day, campaign, status, monthly)."""
     return input_report(read_table(spark, tables_dir, "mail_inputs"))
 
 
 def status_extract_job(spark: SparkSession, tables_dir: str, since: int = DEFAULT_SINCE) -> DataFrame:
+    """Status of every typed input record with ``day >= since``, duplicates kept."""
     return status_extract(read_table(spark, tables_dir, "mail_inputs"), since=since)

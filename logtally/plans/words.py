@@ -232,38 +232,47 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sensitive token counts ``(word, count)``. Reads the tables under ``tables_dir``."""
     return word_count(read_table(spark, tables_dir, "text_lines"))
 
 
 def word_count_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts per ``(path, word)``. Reads the tables under ``tables_dir``."""
     return word_count_by_file(read_table(spark, tables_dir, "text_lines"))
 
 
 def word_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token: number of files containing it and total occurrences."""
     return word_document_frequency(read_table(spark, tables_dir, "text_lines"))
 
 
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` most frequent tokens with rank, ties broken by token (code-point order)."""
     return top_words(read_table(spark, tables_dir, "text_lines"))
 
 
 def file_text_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, blank lines, tokens, distinct tokens and UTF-8 bytes (line breaks included)."""
     return file_text_stats(read_table(spark, tables_dir, "text_lines"))
 
 
 def approx_distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: exact line count and a HyperLogLog++ estimate of distinct tokens."""
     return approx_distinct_words(read_table(spark, tables_dir, "text_lines"))
 
 
 def approx_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter tokens (count >= ``support`` of all tokens) from bounded-memory summaries."""
     return approx_top_words(read_table(spark, tables_dir, "text_lines"))
 
 
 def tokenize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's tokens, plain and in the legacy form with a leading empty token."""
     return tokenize_lines(read_table(spark, tables_dir, "text_lines"))
 
 
 def bounce_reason_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts in bounce diagnostics, and the number of bounced events holding each token."""
     return bounce_reason_words(read_table(spark, tables_dir, "mail_events"))
 
 
