@@ -132,3 +132,28 @@ def test_funnel_counts_distinct_members(spark):
     got = {r.campaign: tuple(r)[1:] for r in members.campaign_funnel(df).collect()}
     assert got == {"c": (2, 0, 1, 0), "d": (0, 0, 0, 0)}
     assert members.campaign_funnel(df).where(F.col("campaign") == "d").count() == 1
+
+
+def test_period_reach_from_daily_sketches(spark, tables):
+    con = duck_connect(tables)
+    exact = dict(
+        con.execute(
+            "SELECT campaign, count(DISTINCT memberId) FROM mail_events "
+            "WHERE created IS NOT NULL AND campaign IS NOT NULL AND memberId IS NOT NULL GROUP BY campaign"
+        ).fetchall()
+    )
+    got = {r.campaign: r.reach for r in members.campaign_period_reach_job(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for c, n in exact.items():
+        assert abs(got[c] - n) <= max(2, 0.08 * n)
+
+
+def test_reach_over_a_day_range(spark):
+    day = 86_400_000
+    rows = [("m1", 0), ("m2", 0), ("m1", day), ("m3", 2 * day), ("m4", 3 * day)]
+    events = spark.createDataFrame(
+        [(m, "c", t + 5) for m, t in rows], "memberId string, campaign string, created bigint"
+    )
+    sketches = members.campaign_reach_sketches(events)
+    got = members.reach_from_sketches(sketches, start_day=0, end_day=2 * day).first()
+    assert (got.reach, got.days) == (3, 3)
