@@ -41,3 +41,28 @@ def test_join_of_small_report_parts_broadcasts(spark, data_root, capsys):
     keys = ["day", "campaign", "status", "monthly"]
     plan = plan_of(join_small(group_count(rows, keys), group_min(rows, keys, "created"), keys), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+def test_only_the_sketch_pass_runs_python(spark, data_root, capsys):
+    from logtally.__main__ import available_jobs
+
+    tables = f"{data_root}/sf0.001"
+    allowed = {"approx_top_words", "bounce_risk_model"}
+    for name, job in sorted(available_jobs().items()):
+        if name in allowed or name in ("validate_mail_events", "export_mail_log_avro", "member_identity_groups"):
+            continue
+        plan = plan_of(job(spark, tables), capsys)
+        assert not any(op in plan for op in PYTHON_OPERATORS), name
+
+
+def test_status_filters_reach_the_scan(spark, data_root, capsys):
+    from logtally.plans import logs
+
+    tables = f"{data_root}/sf0.001"
+    for df in (logs.filter_status_job(spark, tables), members.bounce_reasons_job(spark, tables)):
+        plan = plan_of(df, capsys)
+        pushed = plan.split("PushedFilters:")[1].split("\n")[0]
+        assert "EqualTo(status,bounced)" in pushed
