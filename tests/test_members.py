@@ -2,6 +2,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.operators.graph import connected_components
@@ -157,3 +159,31 @@ def test_reach_over_a_day_range(spark):
     sketches = members.campaign_reach_sketches(events)
     got = members.reach_from_sketches(sketches, start_day=0, end_day=2 * day).first()
     assert (got.reach, got.days) == (3, 3)
+
+
+LAST_ROW = st.tuples(
+    st.sampled_from(["m1", "m2", None]),
+    st.sampled_from(["c1", "c2", None]),
+    st.sampled_from([1, 2, None]),
+    st.sampled_from([10, 20]),
+    st.sampled_from(["sent", "opened", "Opened", None]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(LAST_ROW, max_size=30))
+def test_last_status_tie_rules_match_brute_force(spark, data):
+    import datetime as dt
+
+    base = dt.datetime(2026, 1, 5)
+    rows = [(m, c, t, base + dt.timedelta(seconds=s), st_) for m, c, t, s, st_ in data]
+    df = spark.createDataFrame(rows, "memberId string, campaign string, created bigint, loaded_at timestamp, status string")
+    best = {}
+    for m, c, t, loaded, status in rows:
+        if m is None or c is None or t is None:
+            continue
+        rank = (t, loaded, status is not None, status or "")
+        if (m, c) not in best or rank > best[(m, c)][0]:
+            best[(m, c)] = (rank, (status, t))
+    got = {(r.memberId, r.campaign): (r.last_status, r.last_created) for r in members.member_campaign_last_status(df).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
