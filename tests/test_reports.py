@@ -173,3 +173,31 @@ def test_report_matches_brute_force(spark, data):
 
 def rows_of(tuples):
     return sorted(tuples, key=lambda t: tuple((v is None, v if v is not None else 0) for v in t))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["i1", "i2", "i3"]), st.integers(0, 3), ROW), max_size=30))
+def test_dedup_report_matches_brute_force(spark, data):
+    import datetime as dt
+
+    from logtally.operators.dedup import first_loaded
+
+    # Rows equal in id and load time are copies: the first such row defines them.
+    canonical = {}
+    for id_, load, row in data:
+        canonical.setdefault((id_, load), row)
+    events = [(id_, dt.datetime(2026, 1, 5, 0, 0, load), *canonical[(id_, load)]) for id_, load, _ in data]
+    df = spark.createDataFrame(
+        events, "id string, loaded_at timestamp, status string, campaign string, monthly boolean, created bigint"
+    )
+    firsts = {}
+    for id_, loaded, *row in events:
+        if id_ not in firsts or loaded < firsts[id_][0]:
+            firsts[id_] = (loaded, tuple(row))
+    got = sorted(
+        (r.id, r.loaded_at, r.status, r.campaign, r.monthly, r.created) for r in first_loaded(df).collect()
+    )
+    assert [g[0] for g in got] == sorted(firsts)
+    assert {g[0]: (g[1], g[2:]) for g in got} == firsts
+    expected = rows_of(brute_force_report([v[1] for v in firsts.values()]))
+    assert rows(reports.campaign_report_dedup(df)) == expected
