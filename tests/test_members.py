@@ -187,3 +187,18 @@ def test_last_status_tie_rules_match_brute_force(spark, data):
             best[(m, c)] = (rank, (status, t))
     got = {(r.memberId, r.campaign): (r.last_status, r.last_created) for r in members.member_campaign_last_status(df).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_laws_on_case_and_spacing(spark, tables):
+    events = spark.read.parquet(f"{tables}/mail_events.parquet")
+    shouted = events.withColumn("email", F.upper("email"))
+    assert spark_bag(members.email_domain_counts(shouted)) == spark_bag(members.email_domain_counts(events))
+    varied = events.withColumn("status", F.concat(F.lit(" "), F.upper("status"), F.lit("\t")))
+    assert spark_bag(members.suppression_list(varied)) == spark_bag(members.suppression_list(events))
+
+
+def test_input_report_counts_add_up(spark, tables):
+    from logtally.plans import reports
+
+    inputs = spark.read.parquet(f"{tables}/mail_inputs.parquet")
+    assert reports.input_report(inputs).agg(F.sum("count")).first()[0] == inputs.count()
