@@ -201,3 +201,13 @@ def test_dedup_report_matches_brute_force(spark, data):
     assert {g[0]: (g[1], g[2:]) for g in got} == firsts
     expected = rows_of(brute_force_report([v[1] for v in firsts.values()]))
     assert rows(reports.campaign_report_dedup(df)) == expected
+
+
+def test_totals_equal_daily_report_merged_over_days(spark, tables):
+    events = spark.read.parquet(f"{tables}/mail_events.parquet")
+    keys = ["campaign", "status", "monthly"]
+    merged = reports.campaign_report(events).groupBy(*keys).agg(
+        F.sum("count").cast("bigint").alias("count"), F.min("start_date"), F.max("end_date")
+    )
+    totals = reports.campaign_totals(events).select(*keys, "count", "start_date", "end_date")
+    assert spark_bag(merged) == spark_bag(totals)
