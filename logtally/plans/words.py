@@ -246,9 +246,9 @@ def word_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFra
     return word_document_frequency(read_table(spark, tables_dir, "text_lines"))
 
 
-def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_words_job(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent tokens with rank, ties broken by token (code-point order)."""
-    return top_words(read_table(spark, tables_dir, "text_lines"))
+    return top_words(read_table(spark, tables_dir, "text_lines"), n)
 
 
 def file_text_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,9 +261,11 @@ def approx_distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_distinct_words(read_table(spark, tables_dir, "text_lines"))
 
 
-def approx_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_top_words_job(
+    spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0005
+) -> DataFrame:
     """Heavy-hitter tokens (count >= ``support`` of all tokens) from bounded-memory summaries."""
-    return approx_top_words(read_table(spark, tables_dir, "text_lines"))
+    return approx_top_words(read_table(spark, tables_dir, "text_lines"), support, error)
 
 
 def tokenize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
