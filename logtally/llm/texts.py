@@ -26,16 +26,18 @@ def utf8_texts(column: pa.Array) -> Iterator[bytes]:
 def map_texts(
     docs: DataFrame,
     outputs: dict[str, str],
-    prepare: Callable[[], Callable[[bytes], tuple]],
+    prepare: Callable[[], Callable],
     id_column: str = "doc_id",
     text_column: str = "text",
+    by_batch: bool = False,
 ) -> DataFrame:
     """One row per document: its id and the values computed from its UTF-8 bytes.
 
     ``outputs`` names the values and their types (long, double, boolean, string).
     ``prepare`` runs once in each task and returns the function for one text, so
-    tables and caches are built once and not for every row. Only the id and the text are
-    read, whatever other columns the table has.
+    tables and caches are built once and not for every row; with ``by_batch``, the function gets an
+    iterator of texts and returns their rows. Only the id and the text are read, whatever
+    other columns the table has.
     """
     schema = T.StructType(
         [docs.schema[id_column], *[T.StructField(name, _ARROW[kind][0]) for name, kind in outputs.items()]]
@@ -46,7 +48,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = prepare()
         for batch in batches:
-            rows = [of_text(text) for text in utf8_texts(batch.column(1))]
+            texts = utf8_texts(batch.column(1))
+            rows = of_text(texts) if by_batch else [of_text(text) for text in texts]
             values = zip(*rows, strict=True) if rows else [()] * len(kinds)
             columns = [pa.array(v, type=kind) for v, kind in zip(values, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
