@@ -1,15 +1,16 @@
 """Connected components of an undirected graph held as an edge table.
 
-Labels start as the node ids and repeatedly take the least label among a
-node's neighbours (min-label propagation), followed by one pointer-jumping
-step (a node adopts its label's label), which shortens long chains
-geometrically. Every round is a join and a grouped minimum, so hub nodes are
-reduced map-side, and every join reads stored inputs, so both of its inputs are
-shuffles and adaptive execution can split a hub's or a giant component's
-partition. Every round's labels are written as a Parquet table under
-the session's checkpoint folder (shared storage on a cluster) and read back,
-which cuts the lineage, so a lost executor costs at most the current round,
-and computes each round once.
+Each round points every node to its least neighbour (or itself), follows the pointers
+to their ends, and replaces the nodes of each edge by those ends. Every node with a
+link has then merged with another, so at least half of the nodes are gone after each
+round and the edges shrink with them: long chains take a number of rounds that grows
+with the logarithm of their length, and later rounds cost little.
+
+All steps are joins and grouped minima; hubs are reduced before the shuffle. Every
+step reads and writes Parquet tables under the session's checkpoint folder (shared
+storage on a cluster). That cuts the lineage, so a lost executor costs at most the
+current step, and makes both inputs of every join shuffles, so that adaptive execution can
+split the partition of a hub or of a giant component.
 """
 
 from __future__ import annotations
@@ -20,56 +21,54 @@ from pyspark.sql import functions as F
 from logtally.session import scratch_path
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; ``component`` is the
-    least node id of the node's component. A self-edge adds a node without links.
-    Raises if ``max_rounds`` is not enough."""
+    least node of the node's component. A self-edge adds a node without links."""
     spark = edges.sparkSession
     base = scratch_path(spark, "components")
+    steps = 0
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
+    def stored(df: DataFrame) -> DataFrame:
+        nonlocal steps
+        path = f"{base}/{steps:04d}"
+        steps += 1
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
-    # Both directions of every edge from one projection, de-duplicated once.
-    both = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-                F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
-            )
-        ).alias("e")
-    ).select("e.src", "e.dst")
-    links = stored(both.distinct(), "edges")
-    adj = links.where(F.col("src") != F.col("dst"))
-    # Start from each node's least neighbour (or itself): one grouped minimum
-    # over the links, the first propagation step without a join.
-    labels = stored(
-        links.groupBy(F.col("src").alias("node")).agg(
-            F.min(F.least(F.col("src"), F.col("dst"))).alias("label")
-        ),
-        "round-start",
-    )
-    for round_no in range(max_rounds):
-        offers = adj.join(labels, adj["src"] == labels["node"]).select(
-            adj["dst"].alias("node"), labels["label"], F.lit(None).cast("string").alias("old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        best = own.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
+    def both_ways(links: DataFrame) -> DataFrame:
+        ends = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
+                       F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))
+        return links.select(F.explode(ends).alias("e")).select("e.*")
+
+    def moved(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+        """``rows`` with each node in ``column`` replaced by the one it points to."""
+        to = pointers.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
+        return rows.join(to, rows[column] == to["_from"]).withColumn(column, F.col("_to")).drop("_from", "_to")
+
+    links = stored(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    levels = []
+    while True:
+        pointers = stored(both_ways(links).groupBy("node").agg(F.min(F.least("node", "other")).alias("parent")))
+        while True:
+            further = pointers.withColumn("before", F.col("parent"))
+            further = moved(moved(further, "parent", pointers), "parent", pointers)
+            pointers = stored(further.select("node", "parent", (F.col("parent") != F.col("before")).alias("changed")))
+            if pointers.where("changed").isEmpty():
+                break
+        levels.append(pointers.select("node", "parent"))
+        links = stored(
+            moved(moved(links, "src", pointers), "dst", pointers).where("src != dst")
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
         )
-        # Pointer jump through the stored labels of the previous round: both
-        # join inputs are shuffles, so a label shared by a giant component can
-        # be split by the adaptive skew-join rule.
-        hop = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        new_label = F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
-        labels = stored(
-            best.join(hop, best["label"] == hop["_n"], "left").select(
-                "node", new_label.alias("label"), (new_label != F.col("old")).alias("changed")
-            ),
-            f"round-{round_no:04d}",
+        if links.isEmpty():
+            break
+    # From the last round back: the end of a node's pointer may have moved on in later rounds.
+    found = levels.pop()
+    while levels:
+        later = found.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
+        nodes = levels.pop()
+        found = stored(
+            nodes.join(later, nodes["parent"] == later["_from"], "left")
+            .select("node", F.coalesce("_to", "parent").alias("parent"))
         )
-        if labels.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
-        labels = labels.select("node", "label")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return found.select("node", F.col("parent").alias("component"))
