@@ -9,6 +9,7 @@ length; symbols, capitals and layout that trusted text lacks pull the score down
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,16 @@ def rule_counts(data: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
+def judge(data: bytes, ratios: np.ndarray, min_score: float) -> tuple:
+    """Rule counts, whether the base rules fail, whether the text is kept, and its score."""
+    counts = rule_counts(data)
+    n_words, repeats = counts[0], counts[-1]
+    grams = ngram_buckets(data)
+    score = float(ratios[grams].mean(dtype=np.float64)) if len(grams) else 0.0
+    failed = n_words < 50 or 100 * repeats > 50 * n_words
+    return *counts, failed, not failed and score >= min_score, score
+
+
 def quality_rules(
     docs: DataFrame,
     trusted: DataFrame,
@@ -124,20 +135,28 @@ def quality_rules(
     """
     ratios = ngram_log_ratios(docs, trusted, id_column, text_column).astype(np.float32)
 
-    def prepare():
-        def of_text(data: bytes) -> tuple:
-            counts = rule_counts(data)
-            n_words, repeats = counts[0], counts[-1]
-            grams = ngram_buckets(data)
-            score = float(ratios[grams].mean(dtype=np.float64)) if len(grams) else 0.0
-            failed = n_words < 50 or 100 * repeats > 50 * n_words
-            return *counts, failed, not failed and score >= min_score, score
-
-        return of_text
-
     outputs = dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "long")
     outputs |= {"base_failed": "boolean", "kept": "boolean", "score": "double"}
-    return map_texts(docs, outputs, prepare, id_column, text_column)
+    return map_texts(docs, outputs, lambda: partial(judge, ratios=ratios, min_score=min_score), id_column, text_column)
+
+
+def keep_good_documents(
+    docs: DataFrame,
+    trusted: DataFrame,
+    min_score: float = MIN_SCORE,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``quality_rules`` keeps."""
+    ratios = ngram_log_ratios(docs, trusted, id_column, text_column).astype(np.float32)
+    place = docs.columns.index(text_column)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [judge(text, ratios, min_score)[6] for text in utf8_texts(batch.column(place))]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ _ARROW = {
     "double": (T.DoubleType(), pa.float64()),
     "boolean": (T.BooleanType(), pa.bool_()),
     "string": (T.StringType(), pa.string()),
+    "longs": (T.ArrayType(T.LongType()), pa.list_(pa.int64())),
+    "ints": (T.ArrayType(T.IntegerType()), pa.list_(pa.int32())),
 }
 
 
@@ -33,7 +35,7 @@ def map_texts(
 ) -> DataFrame:
     """One row per document: its id and the values computed from its UTF-8 bytes.
 
-    ``outputs`` names the values and their types (long, double, boolean, string).
+    ``outputs`` names the values and their types (long, double, boolean, string, longs, ints).
     ``prepare`` runs once in each task and returns the function for one text, so
     tables and caches are built once and not for every row; with ``by_batch``, the function gets an
     iterator of texts and returns their rows. Only the id and the text are read, whatever
