@@ -30,18 +30,18 @@ from logtally.sources.tables import read_table
 LENGTH = 400
 ANCHOR = 32
 #: Bytes that are sorted together, unless one anchor has more.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 6 << 20
 
 
-def _slide(x: np.ndarray, width: int, op: np.ufunc, fill: int) -> np.ndarray:
-    """``op`` over every ``width`` neighbouring values."""
-    blocks = np.full(-(-len(x) // width) * width, fill, x.dtype)
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    blocks = np.full(-(-len(x) // width) * width, np.iinfo(x.dtype).max, x.dtype)
     blocks[: len(x)] = x
     blocks = blocks.reshape(-1, width)
-    ahead = op.accumulate(blocks, axis=1).ravel()
-    back = op.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     n = len(x) - width + 1
-    return op(back[:n], ahead[width - 1 : width - 1 + n])
+    return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
 def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,16 +55,12 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     for k, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9), (24, 0xD6E8FEB86659FD93)):
         value = (value ^ (value >> np.uint64(32))) + words[k : k + count] * np.uint64(factor)
     value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    width = length - ANCHOR + 1
-    least = _slide(value, width, np.minimum, np.iinfo(np.uint64).max)
-    # Places that are the least of some string: there the greatest of the minima is the value.
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    places = np.flatnonzero(_slide(around, width, np.maximum, 0) == value)
-    anchor = np.searchsorted(places, np.arange(n))
-    while len(wrong := np.flatnonzero(value[places[anchor]] != least)):
-        anchor[wrong] += 1
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return first, np.diff(first, append=n), least[first].view(np.int64)
+    # Half of the hash and the place behind it: the least number tells the anchor's place,
+    # the first one where hashes are equal.
+    low = np.uint64(0xFFFFFFFF)
+    anchor = _least(value & ~low | np.arange(count, dtype=np.uint64), length - ANCHOR + 1) & low
+    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    return first, np.diff(first, append=n), value[anchor[first].astype(np.int64)].view(np.int64)
 
 
 def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,14 +36,19 @@ class Queue:
             self.blocks[byte].append((positions, shared))
 
     def take(self, byte: int) -> tuple[np.ndarray, np.ndarray] | None:
-        if not self.blocks[byte]:
+        """The next rows of a queue: a block from disk, or all blocks in memory before the next such."""
+        blocks = self.blocks[byte]
+        if not blocks:
             return None
-        first, second = self.blocks[byte].pop(0)
-        if isinstance(first, int):
-            self.file.seek(first)
-            return np.frombuffer(self.file.read(8 * second), np.int64), np.frombuffer(self.file.read(4 * second), np.int32)
-        self.held -= len(first)
-        return first, second
+        if isinstance(blocks[0][0], int):
+            at, count = blocks.pop(0)
+            self.file.seek(at)
+            return np.frombuffer(self.file.read(8 * count), np.int64), np.frombuffer(self.file.read(4 * count), np.int32)
+        count = next((i for i, block in enumerate(blocks) if isinstance(block[0], int)), len(blocks))
+        taken, self.blocks[byte] = blocks[:count], blocks[count:]
+        positions, shared = (np.concatenate(x) for x in zip(*taken, strict=True))
+        self.held -= len(positions)
+        return positions, shared
 
 
 def _sampled(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +85,36 @@ def _order_sampled(text: np.ndarray, rising: np.ndarray, sampled: np.ndarray, le
     """
     if not len(sampled):
         return sampled
-    coded = (text.astype(np.uint16) * 2 + rising).astype(">u2").tobytes()
+    # A stretch as one number: six symbols of ten bits. Longer ones are told apart by a second number.
+    code = np.append(text.astype(np.uint16) * 2 + rising + 1, np.zeros(6, np.uint16))
     ends = np.append(sampled[1:], len(text) - 1)
-    parts = [coded[2 * a : 2 * b + 2] for a, b in zip(sampled.tolist(), ends.tolist(), strict=True)]
-    names = {part: i for i, part in enumerate(sorted(set(parts)), 1)}
-    rank = np.fromiter(map(names.__getitem__, parts), np.int64, len(parts))
+    head = np.zeros(len(sampled), np.int64)
+    for k in range(6):
+        head = head << 10 | np.where(sampled + k <= ends, code[sampled + k], 0)
+    long = np.flatnonzero(ends - sampled >= 6)
+    coded = code.astype(">u2").tobytes()
+    parts = [coded[2 * a : 2 * b + 2] for a, b in zip(sampled[long].tolist(), ends[long].tolist(), strict=True)]
+    numbers = {part: i for i, part in enumerate(sorted(set(parts)), 1)}
+    name = np.unique(head, return_inverse=True)[1] * (len(numbers) + 1)
+    name[long] += np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
+    name = np.unique(name, return_inverse=True)[1]
+    # The rank of a suffix is the number of smaller ones; only ties are looked at again.
+    sizes = np.bincount(name)
+    rank = (np.cumsum(sizes) - sizes)[name]
+    tied = np.flatnonzero(sizes[name] > 1)
     step = 1
-    while step < length and rank.max(initial=0) < len(rank):
-        later = np.zeros_like(rank)
-        later[:-step] = rank[step:]
-        rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1] + 1
+    while step < length and len(tied):
+        later = np.zeros_like(tied)
+        inside = tied + step < len(rank)
+        later[inside] = rank[tied[inside] + step] + 1
+        key = rank[tied] * (len(rank) + 1) + later
+        order = np.argsort(key, kind="stable")
+        tied, key, old = tied[order], key[order], rank[tied[order]]
+        at = np.arange(len(tied))
+        new = np.diff(key, prepend=-1) != 0
+        group = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, at, 0))
+        rank[tied] = old + np.maximum.accumulate(np.where(new, at, 0)) - group
+        tied = tied[~(new & np.append(new[1:], True))]
         step *= 2
     return sampled[np.argsort(rank, kind="stable")]
 
