@@ -11,7 +11,7 @@ from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 
 #: Documents that are drawn together in one group, about.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 _KEPT = ["_id", "_source", "size", "source_size", "target"]
 
 
