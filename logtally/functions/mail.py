@@ -15,7 +15,7 @@ def _ascii_lower(c: Column) -> Column:
 
 
 # Leading or trailing runs of the six ASCII white-space characters.
-_EDGE_SPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def strip_space(text: Column | str) -> Column:

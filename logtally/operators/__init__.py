@@ -1,2 +1,2 @@
 """DataFrame operators: record reshaping, report aggregates, joins, validation and
-corrections, de-duplication, sketches and connected components."""
+corrections, de-duplication and connected components."""

@@ -1,5 +1,5 @@
-"""Joins: null-safe joins of report parts, size-checked broadcasts, and join
-inputs kept eligible for skew splitting.
+"""Joins: null-safe joins of report parts, and join inputs kept eligible for skew
+splitting.
 
 ``join_small`` forces no broadcast: with adaptive execution on, Spark measures
 both sides after their shuffle and switches to a broadcast hash join only when
@@ -26,15 +26,6 @@ def join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return l.join(r, cond, "inner").select("l.*", *[F.col(f"r.{c}") for c in right_values])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
-
-    Meant for dimension tables such as a campaign catalog: counting them is
-    cheap, and beyond the bound the join falls back to a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def stored_side(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under the session's checkpoint folder and read back.
 

@@ -35,7 +35,7 @@ def is_complete(fields: list[str] = MAIL_FIELDS) -> Column:
     return cond
 
 
-_INT_TEXT = "^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parsed_value(field: str, value: Column) -> Column:

@@ -138,7 +138,7 @@ def replace_field(df: DataFrame, src: str, dst: str, expr: Column) -> DataFrame:
     """Compute ``dst`` from the row, add it (replacing a field of that name) and remove ``src``."""
     require_fields(df, [src])
     out = df.withColumn(dst, expr)
-    if src != dst:
+    if src.lower() != dst.lower():  # Spark matches names without case
         out = out.drop(src)
     return out
 

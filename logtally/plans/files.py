@@ -150,15 +150,20 @@ def _merge_state(events: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("version", "batch").distinct()
+def _applied(spark: SparkSession, table: str) -> DataFrame | None:
+    """``(version, batch)`` of every finished merge, or None before the first."""
+    try:
+        return spark.read.schema("version long, batch string").parquet(f"{table}/applied")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
 
 
 def current_merge_state(spark: SparkSession, table: str) -> DataFrame:
     """Rows of the newest snapshot of a merged report table."""
-    snaps = spark.read.parquet(table)
-    newest = snaps.agg(F.max("version")).first()[0]
-    return snaps.where(F.col("version") == newest).drop("version", "batch")
+    newest = _applied(spark, table).agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table}/state/version={newest}")
 
 
 def merge_report_batch(spark: SparkSession, table: str, events: DataFrame, batch: str) -> bool:
@@ -166,22 +171,20 @@ def merge_report_batch(spark: SparkSession, table: str, events: DataFrame, batch
 
     The table keeps, per key, the count, least and greatest time and the exact
     mean parts, so merged means stay exact. Each merge writes a new complete
-    snapshot ``version=N/batch=ID``, leaving the previous one readable until the
-    new one is committed; a batch whose id is already recorded is skipped, so
-    re-applying a batch (for instance after a failure) changes nothing.
+    snapshot under ``state`` and then its version and batch id as one row under
+    ``applied``; only listed snapshots count. A batch whose id is listed is skipped, so
+    re-applying it changes nothing, and a merge that died before its row was written is
+    done again from the snapshot before it. One merge may run at a time.
     Returns whether the batch was applied.
     """
     state = _merge_state(events)
-    try:
-        seen = _versions(spark, table).collect()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        seen = []
-    if any(str(r["batch"]) == str(batch) for r in seen):
-        return False
-    version = max((r["version"] for r in seen), default=0) + 1
-    if seen:
+    applied = _applied(spark, table)
+    version = 1
+    if applied is not None:
+        if not applied.where(F.col("batch") == str(batch)).isEmpty():
+            return False
+        version += applied.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    if version > 1:
         merged = (
             current_merge_state(spark, table)
             .unionByName(state)
@@ -190,7 +193,10 @@ def merge_report_batch(spark: SparkSession, table: str, events: DataFrame, batch
         )
     else:
         merged = state
-    merged.write.mode("overwrite").parquet(f"{table}/version={version}/batch={batch}")
+    merged.write.mode("overwrite").parquet(f"{table}/state/version={version}")
+    spark.createDataFrame([(version, str(batch))], "version long, batch string").coalesce(1).write.mode("append").parquet(
+        f"{table}/applied"
+    )
     return True
 
 

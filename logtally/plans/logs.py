@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from logtally.functions.time import run_time_ms
 from logtally.operators.dedup import distinct_rows, duplicate_ids
@@ -66,11 +67,13 @@ def stamp_run_time(events: DataFrame) -> DataFrame:
 
 
 def sample_mail_events(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling per task).
+    """Each row of a table read from files, kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same sample.
+    A hash of the row's place in its file and the seed decides, so the same seed and files give
+    the same sample, however the scan is split into tasks.
     """
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return events.where(F.pmod(lot, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
 
 
 def write_validated(events: DataFrame, out: str, mode: str = "errorifexists") -> None:
@@ -84,9 +87,17 @@ def write_validated(events: DataFrame, out: str, mode: str = "errorifexists") ->
     checked.write.mode(mode).partitionBy("accepted").parquet(out)
 
 
-def read_validated(spark: SparkSession, out: str, accepted: bool) -> DataFrame:
-    """The accepted (or quarantined) table written by ``write_validated``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/accepted={str(accepted).lower()}")
+def read_validated(spark: SparkSession, out: str, accepted: bool, columns: StructType | None = None) -> DataFrame:
+    """The accepted (or quarantined) table written by ``write_validated``.
+
+    ``columns`` is the schema of the log. With it, an outcome that no row had, or an empty log,
+    reads as an empty table.
+    """
+    reader = spark.read
+    if columns is not None:
+        listed = StructType([*columns, StructField("missing", ArrayType(StringType())), StructField("accepted", BooleanType())])
+        reader = reader.schema(listed)
+    return reader.parquet(out).where(F.col("accepted") == accepted).drop("accepted")
 
 
 # Jobs over a tables folder.
@@ -103,7 +114,7 @@ def stamp_run_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_mail_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling per task)."""
+    """Each row kept independently with a chance of one in a hundred."""
     return sample_mail_events(read_table(spark, tables_dir, "mail_events"))
 
 
@@ -122,10 +133,11 @@ def validate_mail_events_job(
 ) -> DataFrame:
     """Validate the log, write accepted and quarantined rows, and return both read back."""
     out_dir = out_dir or scratch_path(spark, "validate_mail_events")
-    write_validated(read_table(spark, tables_dir, "mail_events"), out_dir)
+    events = read_table(spark, tables_dir, "mail_events")
+    write_validated(events, out_dir)
     cols = [*MAIL_LOG_COLUMNS, "missing"]
-    accepted = read_validated(spark, out_dir, True).select(*cols)
-    rejected = read_validated(spark, out_dir, False).select(*cols)
+    accepted = read_validated(spark, out_dir, True, events.schema).select(*cols)
+    rejected = read_validated(spark, out_dir, False, events.schema).select(*cols)
     return accepted.unionByName(rejected)
 
 

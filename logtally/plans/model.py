@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from logtally.functions.mail import email_domain, strip_space
 from logtally.sources.tables import read_table
 
-FEATURE_COLUMNS = ["f_lang", "f_campaign", "f_domain", "f_premium", "f_monthly", "f_has_ad", "f_visits"]
+FEATURE_COLUMNS = ["f_lang", "f_campaign", "f_domain", "f_premium", "f_monthly", "f_has_ad", "f_has_visits", "f_visits"]
 
 
 def bounce_features(events: DataFrame) -> DataFrame:
     """Events plus model inputs and ``label`` (1.0 when the status, trimmed and
     lower-cased, is ``bounced``)."""
     status = F.lower(strip_space("status"))
-    visits = F.when(F.col("visits").between(0, 1_000_000), F.col("visits")).otherwise(F.lit(None))
+    visits = F.when(F.col("visits") >= 0, F.col("visits"))
     return events.select(
         "*",
         F.coalesce(F.lower(strip_space("lang")), F.lit("?")).alias("f_lang"),
@@ -36,6 +36,7 @@ def bounce_features(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("premium").cast("string"), F.lit("?")).alias("f_premium"),
         F.coalesce(F.col("monthly").cast("string"), F.lit("?")).alias("f_monthly"),
         F.col("adId").isNotNull().cast("string").alias("f_has_ad"),
+        visits.isNotNull().cast("string").alias("f_has_visits"),
         F.log1p(F.coalesce(visits, F.lit(0)).cast("double")).alias("f_visits"),
         (status == "bounced").cast("double").alias("label"),
     )
@@ -47,7 +48,7 @@ REG_GRID = [0.001, 0.01, 0.1, 1.0]
 def bounce_estimator(max_iter: int = 15) -> tuple[Pipeline, LogisticRegression]:
     hasher = FeatureHasher(
         inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=1 << 18,
-        categoricalCols=["f_premium", "f_monthly", "f_has_ad"],
+        categoricalCols=["f_premium", "f_monthly", "f_has_ad", "f_has_visits"],
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter)
     return Pipeline(stages=[hasher, lr]), lr

@@ -131,9 +131,6 @@ STATUS_EXTRACT_SQL = """
 SELECT input.status AS input FROM mail_inputs WHERE input.day >= 1773187200000
 """
 
-# Default lower bound of the bounded jobs: 2026-03-11 00:00 UTC in epoch milliseconds.
-DEFAULT_SINCE = 1_773_187_200_000
-
 
 def with_day(df: DataFrame) -> DataFrame:
     """Add ``day``: the UTC day start of ``created`` in epoch ms (null when created is null)."""
@@ -291,7 +288,7 @@ def campaign_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_report_since_job(
-    spark: SparkSession, tables_dir: str, since: int = DEFAULT_SINCE
+    spark: SparkSession, tables_dir: str, since: int | None = None
 ) -> DataFrame:
     """Daily campaign report over events at or after ``since`` (epoch ms, inclusive)."""
     return campaign_report(read_table(spark, tables_dir, "mail_events"), since=since)
@@ -337,6 +334,6 @@ def input_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return input_report(read_table(spark, tables_dir, "mail_inputs"))
 
 
-def status_extract_job(spark: SparkSession, tables_dir: str, since: int = DEFAULT_SINCE) -> DataFrame:
+def status_extract_job(spark: SparkSession, tables_dir: str, since: int | None = None) -> DataFrame:
     """Status of every typed input record with ``day >= since``, duplicates kept."""
     return status_extract(read_table(spark, tables_dir, "mail_inputs"), since=since)

@@ -10,13 +10,13 @@ include the token, or because its per-file measures are partial aggregates.
 from __future__ import annotations
 
 import argparse
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.text import TOKEN_PATTERN, fold_case, tokenize, tokenize_kept
+from logtally.functions.text import fold_case, tokenize, tokenize_kept
 from logtally.operators.records import sort_output
-from logtally.operators.sketches import heavy_hitters
 from logtally.session import job_session
 from logtally.sources.tables import read_table
 from logtally.sources.text import read_tsv_pairs, scan_text, write_tsv
@@ -164,12 +164,20 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter tokens (count >= ``support`` of all tokens) from bounded-memory summaries.
+    """Tokens that make up ``support`` or more of all tokens, with estimated counts.
 
-    Lines go to the summarizing tasks whole and are split there with the same
-    token pattern as ``tokenize``, which moves far fewer rows through Arrow.
+    One aggregate with a bounded summary (Spark's ``approx_top_k``). With ten counters per
+    ``1 / error``, an estimate is within ``error / 2`` of all tokens of the true count, so the
+    cut lets in no token below ``support - error``.
     """
-    return heavy_hitters(lines, support=support, error=error, column="line", pattern=TOKEN_PATTERN)
+    most, counters = math.ceil(2 / support), math.ceil(10 / error)
+    words = lines.select(F.explode(tokenize("line")).alias("word"))
+    found = words.agg(F.count("word").alias("total"), F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"))
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= (support - error / 2) * F.col("total"))
+        .select(F.col("t.item").alias("word"), F.col("t.count").alias("est_count"))
+    )
 
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
@@ -182,14 +190,14 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
 def bounce_reason_words(events: DataFrame) -> DataFrame:
     """Token counts in bounce diagnostics, and the number of bounced events holding each token.
 
-    A token's first position in its row marks the row once, so one pass gives
-    both the occurrences and the events.
+    A row's tokens are sorted, and the first of each run of equal ones marks the row once,
+    so one pass gives both the occurrences and the events.
     """
     rows = events.where((F.col("status") == "bounced") & F.col("reason").isNotNull()).select(
-        tokenize("reason").alias("toks")
+        F.array_sort(tokenize("reason")).alias("toks")
     )
     exploded = rows.select("toks", F.posexplode("toks").alias("pos", "word"))
-    first_in_row = F.array_position("toks", F.col("word")) == F.col("pos") + 1
+    first_in_row = ~F.col("word").eqNullSafe(F.get("toks", F.col("pos") - 1))
     return exploded.groupBy("word").agg(
         F.count(F.lit(1)).alias("count"), F.count(F.when(first_in_row, True)).alias("events")
     )

@@ -79,6 +79,27 @@ def test_merge_is_exact_and_idempotent(spark, data_root, scratch):
     assert once == spark_bag(reports.campaign_report(events))
 
 
+def test_merge_tells_batch_ids_apart_as_text(spark, data_root, scratch):
+    events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet").limit(50)
+    table = f"{scratch}/merged"
+    for batch in ("007", "1.10", "2026-03-11", "7", "1.1"):
+        assert files.merge_report_batch(spark, table, events, batch)
+    once = spark_bag(files.read_merged_report(spark, table))
+    for batch in ("007", "1.10", "2026-03-11"):
+        assert not files.merge_report_batch(spark, table, events, batch)
+    assert spark_bag(files.read_merged_report(spark, table)) == once
+
+
+def test_merge_ignores_a_snapshot_that_was_not_finished(spark, data_root, scratch):
+    events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
+    table = f"{scratch}/merged"
+    files.merge_report_batch(spark, table, events.limit(20), "a")
+    spark.read.parquet(f"{table}/state/version=1").limit(1).write.parquet(f"{table}/state/version=2")
+    assert files.merge_report_batch(spark, table, events, "b")
+    total = files.read_merged_report(spark, table).agg(F.sum("count")).first()[0]
+    assert total == 20 + events.count()
+
+
 def test_report_files_command_rejects_bad_date_first(scratch):
     with pytest.raises(ValueError):
         files.main(["--logs", f"{scratch}/none", "--output-bi", f"{scratch}/bi", "--starting-date", "2026-3-11"])

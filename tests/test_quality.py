@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -107,6 +108,38 @@ def test_validated_tables_split(spark, events, scratch):
     assert rejected.count() == 3 and "missing" in rejected.columns
 
 
+@pytest.mark.parametrize("condition", ["status is not null", "status is null", "false"])
+def test_validated_log_with_one_outcome_or_none(spark, data_root, scratch, condition):
+    complete = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet").dropna()
+    rows = complete.limit(5)
+    if condition == "status is null":
+        rows = rows.withColumn("status", F.lit(None).cast("string"))
+    elif condition == "false":
+        rows = rows.where("false")
+    rows.write.parquet(f"{scratch}/tables/mail_events.parquet")
+    got = logs.validate_mail_events_job(spark, f"{scratch}/tables").collect()
+    assert len(got) == (0 if condition == "false" else 5)
+    assert all((r.missing == ["status"]) == (condition == "status is null") for r in got)
+
+
+def test_sample_does_not_depend_on_the_split_of_the_scan(spark, data_root):
+    key, found = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    for size in ("128m", "100k"):
+        spark.conf.set(key, size)
+        events = spark.read.parquet(f"{data_root}/sf0.01/mail_events.parquet")
+        found.append(sorted(map(str, logs.sample_mail_events(events, 0.05).collect())))
+    spark.conf.set(key, before)
+    assert found[0] == found[1] and found[0]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from logtally.operators.quality import parsed_value
+
+    rows = spark.createDataFrame([("12",), ("12\n",)], "v string").select(parsed_value("visits", F.col("v")).alias("n"))
+    assert [r.n for r in rows.collect()] == [12, None]
+
+
 def test_sample_is_seeded_and_within_bounds(spark, data_root):
     events = spark.read.parquet(f"{data_root}/sf0.01/mail_events.parquet")
     n = events.count()

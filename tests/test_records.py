@@ -153,3 +153,8 @@ def test_scan_text_lines_and_paths(spark, scratch):
         f.write("Ünïcode line".encode())
     rows = sorted((os.path.basename(r.path), r.line) for r in scan_text(spark, f"{scratch}/in").collect())
     assert rows == [("a.txt", ""), ("a.txt", "one two"), ("a.txt", "three"), ("b.txt", "Ünïcode line")]
+
+
+def test_replace_field_keeps_a_name_that_differs_in_case_only(spark):
+    df = spark.createDataFrame([(1, 2)], "day int, n int")
+    assert [c.lower() for c in R.replace_field(df, "day", "Day", F.col("day") + 1).columns] == ["day", "n"]

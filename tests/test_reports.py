@@ -1,5 +1,7 @@
 import os
 
+from functools import partial
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,7 +104,7 @@ def test_rollup_levels_add_up(spark):
     "job, sql",
     [
         (reports.campaign_report_job, reports.CAMPAIGN_REPORT_SQL),
-        (reports.campaign_report_since_job, reports.CAMPAIGN_REPORT_SINCE_SQL),
+        (partial(reports.campaign_report_since_job, since=1773187200000), reports.CAMPAIGN_REPORT_SINCE_SQL),
         (reports.campaign_totals_job, reports.CAMPAIGN_TOTALS_SQL),
         (reports.daily_status_counts_job, reports.DAILY_STATUS_COUNTS_SQL),
         (reports.hourly_send_volume_job, reports.HOURLY_SEND_VOLUME_SQL),
@@ -111,7 +113,7 @@ def test_rollup_levels_add_up(spark):
         (reports.campaign_report_dedup_job, reports.CAMPAIGN_REPORT_DEDUP_SQL),
         (reports.campaign_report_rollup_job, reports.CAMPAIGN_REPORT_ROLLUP_SQL),
         (reports.input_report_job, reports.INPUT_REPORT_SQL),
-        (reports.status_extract_job, reports.STATUS_EXTRACT_SQL),
+        (partial(reports.status_extract_job, since=1773187200000), reports.STATUS_EXTRACT_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
