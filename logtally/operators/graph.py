@@ -48,13 +48,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
     levels = []
     while True:
-        pointers = stored(both_ways(links).groupBy("node").agg(F.min(F.least("node", "other")).alias("parent")))
-        while True:
-            further = pointers.withColumn("before", F.col("parent"))
-            further = moved(moved(further, "parent", pointers), "parent", pointers)
-            pointers = stored(further.select("node", "parent", (F.col("parent") != F.col("before")).alias("changed")))
-            if pointers.where("changed").isEmpty():
-                break
+        least = both_ways(links).groupBy("node").agg(F.min(F.least("node", "other")).alias("parent"))
+        pointers = stored(least.withColumn("open", F.col("node") != F.col("parent")))
+        while not pointers.where("open").isEmpty():
+            # Each step doubles the distance; a pointer that stays where it is has reached the end.
+            further = moved(pointers.where("open").withColumn("before", F.col("parent")), "parent", pointers)
+            pointers = stored(
+                pointers.where("not open").unionByName(
+                    further.select("node", "parent", (F.col("parent") != F.col("before")).alias("open"))
+                )
+            )
         levels.append(pointers.select("node", "parent"))
         links = stored(
             moved(moved(links, "src", pointers), "dst", pointers).where("src != dst")
