@@ -1,92 +1,106 @@
-"""Bounce-risk model: the chance that a mail bounces, learned from member and campaign fields.
+"""Bounces of sent mail: each member's recent history, and the chance that a mail bounces.
 
-Features are built with Spark expressions and hashed into a sparse vector
-(``FeatureHasher``), so campaign and domain vocabularies of any size need no
-dictionary pass; a logistic regression is fitted by Spark ML's distributed
-optimizer (one aggregation of gradients per iteration) and scores every event.
+The model is a logistic regression on hashed fields (``FeatureHasher``), so campaigns and mail
+domains of any number need no dictionary. Sends with equal inputs are counted into one weighted
+row before the fit, which then grows with the number of different inputs, not of mails.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.mail import email_domain, strip_space
+from logtally.functions.time import DAY_MS
+from logtally.operators.history import count_recent
 from logtally.sources.tables import read_table
 
-FEATURE_COLUMNS = ["f_lang", "f_campaign", "f_domain", "f_premium", "f_monthly", "f_has_ad", "f_has_visits", "f_visits"]
-
-
-def bounce_features(events: DataFrame) -> DataFrame:
-    """Events plus model inputs and ``label`` (1.0 when the status, trimmed and
-    lower-cased, is ``bounced``)."""
-    status = F.lower(strip_space("status"))
-    visits = F.when(F.col("visits") >= 0, F.col("visits"))
-    return events.select(
-        "*",
-        F.coalesce(F.lower(strip_space("lang")), F.lit("?")).alias("f_lang"),
-        F.coalesce(strip_space("campaign"), F.lit("?")).alias("f_campaign"),
-        F.coalesce(email_domain("email"), F.lit("?")).alias("f_domain"),
-        F.coalesce(F.col("premium").cast("string"), F.lit("?")).alias("f_premium"),
-        F.coalesce(F.col("monthly").cast("string"), F.lit("?")).alias("f_monthly"),
-        F.col("adId").isNotNull().cast("string").alias("f_has_ad"),
-        visits.isNotNull().cast("string").alias("f_has_visits"),
-        F.log1p(F.coalesce(visits, F.lit(0)).cast("double")).alias("f_visits"),
-        (status == "bounced").cast("double").alias("label"),
-    )
+# Bounced mails to the same member in the 30 days before each send.
+MEMBER_BOUNCE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT sendId, memberId, created, status FROM mail_sends)
+SELECT sendId, memberId, created,
+       CASE WHEN memberId IS NOT NULL AND created IS NOT NULL THEN
+         count(*) FILTER (WHERE status = 'bounced') OVER (
+           PARTITION BY memberId ORDER BY created RANGE BETWEEN 2592000000 PRECEDING AND 1 PRECEDING)
+       END AS bounces
+FROM s
+"""
 
+FIELD_INPUTS = ["f_campaign", "f_domain", "f_lang", "f_premium"]
+HISTORY_INPUTS = ["f_bounces", "f_recent"]
 
-REG_GRID = [0.001, 0.01, 0.1, 1.0]
 
+def with_bounces(sends: DataFrame, days: int, out: str) -> DataFrame:
+    """``sends`` plus ``out``: bounced mails to the same member in the ``days`` before each send.
 
-def bounce_estimator(max_iter: int = 15) -> tuple[Pipeline, LogisticRegression]:
-    hasher = FeatureHasher(
-        inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=1 << 18,
-        categoricalCols=["f_premium", "f_monthly", "f_has_ad", "f_has_visits"],
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter)
-    return Pipeline(stages=[hasher, lr]), lr
+    Mails at the same time or later never count. Null without a member or send time.
+    """
+    history = count_recent(sends, "memberId", "created", F.col("status") == "bounced", days * DAY_MS, out)
+    return sends.join(history, ["memberId", "created"], "left").select(*sends.columns, out)
 
 
-def train_bounce_model(events: DataFrame, max_iter: int = 15, seed: int = 7) -> PipelineModel:
-    """Fit the model on labelled events (rows with a status).
+def member_bounce_history(sends: DataFrame, days: int = 30) -> DataFrame:
+    """Per send: member, time and the bounces of that member in the ``days`` before it.
 
-    The regularization strength is chosen by log loss on a held-out fifth of
-    the rows (the candidate fits run concurrently), then the model is refitted
-    on all rows, so fields without signal shrink toward the base rate instead
-    of memorising campaigns or domains.
+    Repeated rows of a send count once.
     """
-    train = bounce_features(events.where(F.col("status").isNotNull()))
-    pipeline, lr = bounce_estimator(max_iter)
-    grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
-    search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-        parallelism=len(REG_GRID),
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+    once = sends.select("sendId", "memberId", "created", "status").distinct()
+    return with_bounces(once, days, "bounces").drop("status")
+
+
+def bounce_inputs(sends: DataFrame) -> DataFrame:
+    """Per send: ``sendId``, ``created``, the model's inputs and ``label`` (null: no outcome yet)."""
+    once = sends.select("sendId", "memberId", "email", "campaign", "created", "lang", "premium", "status").distinct()
+    known = with_bounces(with_bounces(once, 30, "month"), 5, "recent")
+    unknown = F.lit("?")
+    return known.select(
+        "sendId",
+        "created",
+        F.coalesce(strip_space("campaign"), unknown).alias("f_campaign"),
+        F.coalesce(email_domain("email"), unknown).alias("f_domain"),
+        F.coalesce(F.lower(strip_space("lang")), unknown).alias("f_lang"),
+        F.coalesce(F.col("premium").cast("string"), unknown).alias("f_premium"),
+        F.log1p(F.coalesce("month", F.lit(0)).cast("double")).alias("f_bounces"),
+        F.log1p(F.coalesce("recent", F.lit(0)).cast("double")).alias("f_recent"),
+        (F.col("status") == "bounced").cast("double").alias("label"),
     )
-    return search.fit(train).bestModel
 
 
-def score_bounce_risk(model: PipelineModel, events: DataFrame) -> DataFrame:
-    """Per event: id, campaign, memberId, observed label and the predicted bounce chance."""
-    scored = model.transform(bounce_features(events))
-    return scored.select(
-        "id", "campaign", "memberId", "label",
-        vector_to_array("probability")[1].alias("p_bounce"),
+def train_bounce_model(inputs: DataFrame, regularization: float = 0.05, max_iter: int = 50) -> PipelineModel:
+    """Fit on the rows of ``bounce_inputs`` whose outcome is known; at least one is needed."""
+    columns = [*FIELD_INPUTS, *HISTORY_INPUTS]
+    rows = inputs.where(F.col("label").isNotNull()).groupBy(*columns, "label").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
     )
+    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=1 << 18)
+    fit = LogisticRegression(labelCol="label", weightCol="weight", regParam=regularization, maxIter=max_iter)
+    return Pipeline(stages=[hasher, fit]).fit(rows)
+
+
+def score_bounce_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+    """Per send: ``sendId`` and ``score``, the chance that the mail bounces."""
+    return model.transform(inputs).select("sendId", vector_to_array("probability")[1].alias("score"))
+
+
+def bounce_risk_model(sends: DataFrame, learn_before: int | None = None) -> DataFrame:
+    """Learn from sends before ``learn_before`` (epoch ms; all by default) and score every send."""
+    inputs = bounce_inputs(sends)
+    learning = inputs if learn_before is None else inputs.where(F.col("created") < learn_before)
+    return score_bounce_risk(train_bounce_model(learning), inputs)
+
+
+# Jobs over a tables folder.
 
 
-def bounce_risk_model(events: DataFrame) -> DataFrame:
-    """Fit on every labelled event and score every event."""
-    return score_bounce_risk(train_bounce_model(events), events)
+def member_bounce_history_job(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """For each mail sent, the bounces of the same member in the 30 days before it."""
+    return member_bounce_history(read_table(spark, tables_dir, "mail_sends"), days)
 
 
-def bounce_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on every labelled event and score every event."""
-    return bounce_risk_model(read_table(spark, tables_dir, "mail_events"))
+def bounce_risk_model_job(spark: SparkSession, tables_dir: str, learn_before: int | None = None) -> DataFrame:
+    """The chance that each mail sent bounces, learned from earlier outcomes."""
+    return bounce_risk_model(read_table(spark, tables_dir, "mail_sends"), learn_before)

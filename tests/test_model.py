@@ -1,30 +1,68 @@
-import math
-
+import pytest
 from pyspark.sql import functions as F
 
 from logtally.plans import model
+from tests.helpers import assert_same_bag, duck_bag, spark_bag
+
+#: 2026-04-01 UTC.
+LEARN_BEFORE = 1_775_001_600_000
+SENDS = "sendId long, memberId string, email string, campaign string, created long, lang string, premium boolean, status string"
+
+
+def ranked_right(rows, column):
+    """Share of (bounced, not bounced) pairs that ``column`` ranks rightly, ties counting half."""
+    rows = sorted((r[column], r.label) for r in rows)
+    bounced = sum(label for _, label in rows)
+    right = below = start = 0
+    while start < len(rows):
+        end = start
+        while end < len(rows) and rows[end][0] == rows[start][0]:
+            end += 1
+        hits = sum(label for _, label in rows[start:end])
+        misses = end - start - hits
+        right += hits * (below + misses / 2)
+        below += misses
+        start = end
+    return right / (bounced * (len(rows) - bounced))
+
+
+def test_bounce_history_matches_sql(spark, tables):
+    assert_same_bag(spark_bag(model.member_bounce_history_job(spark, tables)), duck_bag(model.MEMBER_BOUNCE_HISTORY_SQL, tables))
+
+
+def test_bounce_history_counts_the_days_before_only(spark):
+    day = model.DAY_MS
+    # Sends made up for the test: number, time and outcome of mails to one member.
+    sends = [(1, 0, "bounced"), (1, 0, "bounced"), (2, 0, "delivered"), (3, 1, "bounced"), (4, 30 * day, "bounced"),
+             (5, 30 * day + 1, None), (6, 30 * day + 2, None), (7, -5, "bounced"), (8, None, "bounced")]
+    df = spark.createDataFrame([(n, "m", None, None, at, None, None, s) for n, at, s in sends], SENDS)
+    got = {r.sendId: r.bounces for r in model.member_bounce_history(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 6: 1, 7: 0, 8: None}
+
+
+def test_model_is_calibrated_and_ranks_later_sends(spark, data_root):
+    sends = spark.read.parquet(f"{data_root}/sf0.01/mail_sends.parquet")
+    scores = model.bounce_risk_model(sends, LEARN_BEFORE)
+    once = sends.select("sendId", "created", "status").distinct()
+    assert scores.count() == once.count()
+    assert scores.where(F.col("score").between(0, 1)).count() == once.count()
+    known = (
+        once.where(F.col("status").isNotNull() & F.col("created").isNotNull())
+        .join(scores, "sendId")
+        .join(model.member_bounce_history(sends).select("sendId", F.coalesce("bounces", F.lit(0)).alias("bounces")), "sendId")
+        .select("created", "score", "bounces", (F.col("status") == "bounced").cast("int").alias("label"))
+        .collect()
+    )
+    learned = [r for r in known if r.created < LEARN_BEFORE]
+    later = [r for r in known if r.created >= LEARN_BEFORE]
+    assert sum(r.score - r.label for r in learned) / len(learned) == pytest.approx(0, abs=0.01)
+    assert ranked_right(later, "score") >= ranked_right(later, "bounces") - 0.01
 
 
-def test_model_is_calibrated_on_held_out_rows(spark, data_root):
-    events = spark.read.parquet(f"{data_root}/sf0.01/mail_events.parquet")
-    train, test = events.randomSplit([0.8, 0.2], seed=11)
-    fitted = model.train_bounce_model(train)
-    scored = model.score_bounce_risk(fitted, test).where(F.col("label").isNotNull())
-    base = train.where(F.col("status").isNotNull()).select(
-        F.avg((F.lower(F.trim("status")) == "bounced").cast("double"))
-    ).first()[0]
-    stats = scored.select(
-        F.avg("p_bounce").alias("mean_p"),
-        F.avg(-(F.col("label") * F.log("p_bounce") + (1 - F.col("label")) * F.log(1 - F.col("p_bounce")))).alias("ll"),
-        F.avg("label").alias("rate"),
-    ).first()
-    const_ll = -(stats.rate * math.log(base) + (1 - stats.rate) * math.log(1 - base))
-    assert abs(stats.mean_p - base) < 0.02
-    assert stats.ll <= const_ll * 1.05
-
-
-def test_every_event_is_scored(spark, data_root):
-    events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
-    out = model.bounce_risk_model(events)
-    assert out.count() == events.count()
-    assert out.where(F.col("p_bounce").isNull() | (F.col("p_bounce") < 0) | (F.col("p_bounce") > 1)).count() == 0
+def test_a_score_does_not_depend_on_the_outcome_of_its_own_send(spark, data_root):
+    sends = spark.read.parquet(f"{data_root}/sf0.001/mail_sends.parquet")
+    fitted = model.train_bounce_model(model.bounce_inputs(sends))
+    last = sends.agg(F.max("created")).first()[0]
+    changed = sends.withColumn("status", F.when(F.col("created") == last, "bounced").otherwise(F.col("status")))
+    before, after = (spark_bag(model.score_bounce_risk(fitted, model.bounce_inputs(s))) for s in (sends, changed))
+    assert before == after
