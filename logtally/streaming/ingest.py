@@ -6,50 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.quality import validate_records
-from logtally.schemas import MAIL_LOG_COLUMNS
+from logtally.plans.logs import read_validated
+from logtally.schemas import MAIL_LOG_COLUMNS, MAIL_LOG_SCHEMA
 from logtally.streaming.reports import read_mail_stream
 from logtally.streaming.sinks import write_batch
 
 
-def _ingest_batch(accepted_root: str, quarantine_root: str):
-    def run(df: DataFrame, batch_id: int) -> None:
-        # The micro-batch is cached so its two outputs read the landing files once.
-        checked = validate_records(df).persist()
-        try:
-            ok = F.size("missing") == 0
-            write_batch(checked.where(ok).select(*MAIL_LOG_COLUMNS), accepted_root, batch_id)
-            write_batch(checked.where(~ok), quarantine_root, batch_id)
-        finally:
-            checked.unpersist()
-
-    return run
-
-
 def run_ingest(
     spark: SparkSession,
     landing: str,
-    accepted: str,
-    quarantine: str,
+    table: str,
     checkpoint: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = 1000,
 ) -> None:
     """Ingest every mail-log file now in ``landing``, then stop.
 
-    Rows with all twelve mail fields are appended to ``accepted``; the rest go
-    to ``quarantine`` with the names of their missing fields. Progress is in
-    ``checkpoint``; each micro-batch writes to folders named by its batch id
-    and replaces them on replay, so every input row lands exactly once.
+    Each micro-batch of at most ``files_per_trigger`` files is read once and written once to
+    ``table``, split by outcome: rows with all twelve mail fields are accepted, the rest are
+    quarantined with the names of their missing fields. Progress is in ``checkpoint``; a
+    micro-batch writes to a folder named by its batch id and replaces it on replay, so every
+    input row lands exactly once.
     """
-    events = read_mail_stream(spark, landing, files_per_trigger)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_records(batch).withColumn("accepted", F.size("missing") == 0)
+        write_batch(checked, table, batch_id, split_by=["accepted"])
+
     query = (
-        events.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_ingest_batch(accepted, quarantine))
+        read_mail_stream(spark, landing, files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(ingest)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def read_ingested(spark: SparkSession, accepted: str) -> DataFrame:
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """All accepted rows ingested so far, with the log's columns."""
-    return spark.read.parquet(accepted).select(*MAIL_LOG_COLUMNS)
+    return read_validated(spark, table, True, MAIL_LOG_SCHEMA).select(*MAIL_LOG_COLUMNS)
+
+
+def read_quarantined(spark: SparkSession, table: str) -> DataFrame:
+    """All rejected rows so far, with the log's columns and ``missing``."""
+    return read_validated(spark, table, False, MAIL_LOG_SCHEMA).select(*MAIL_LOG_COLUMNS, "missing")

@@ -62,6 +62,7 @@ def run_watermarked_report(
     spark: SparkSession,
     landing: str,
     out: str,
+    quarantine: str,
     checkpoint: str,
     lateness: str = "2 days",
     files_per_trigger: int | None = None,
@@ -76,13 +77,20 @@ def run_watermarked_report(
 
     An event stamped later than its own arrival in the log (plus
     ``max_clock_skew_ms``) has a broken clock; one such row would push the
-    watermark into the future and make every honest row "too late", so these
-    rows are left out of the windows.
+    watermark into the future and make every honest row "too late". These rows, and
+    those without a time, go to ``quarantine`` instead of the windows, each exactly once.
     """
     events = read_mail_stream(spark, landing, files_per_trigger)
-    plausible = F.col("created") <= F.unix_millis("loaded_at") + F.lit(max_clock_skew_ms)
-    events = events.where(F.col("created").isNotNull() & plausible)
-    timed = events.withColumn("event_time", F.timestamp_millis("created")).withWatermark(
+    plausible = F.coalesce(F.col("created") <= F.unix_millis("loaded_at") + F.lit(max_clock_skew_ms), F.lit(False))
+    set_aside = (
+        events.where(~plausible)
+        .writeStream.format("parquet")
+        .option("path", quarantine)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True)
+        .start()
+    )
+    timed = events.where(plausible).withColumn("event_time", F.timestamp_millis("created")).withWatermark(
         "event_time", lateness
     )
     windows = timed.groupBy(
@@ -96,11 +104,12 @@ def run_watermarked_report(
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint}/windows")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    set_aside.awaitTermination()
 
 
 def read_watermarked_report(spark: SparkSession, out: str) -> DataFrame:

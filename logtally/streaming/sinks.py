@@ -21,9 +21,9 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, split_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*(split_by or [])).parquet(batch_folder(root, batch_id))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
