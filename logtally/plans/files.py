@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logtally.operators.aggregates import MEAN_PARTS, merge_time_measures
-from logtally.operators.quality import is_complete, validate_records
+from logtally.operators.dedup import first_loaded
+from logtally.operators.joins import stored_side
+from logtally.operators.quality import is_complete, patch_records, validate_records
 from logtally.operators.records import filter_since, parse_date_bound
-from logtally.plans.reports import campaign_report, finish_report, partial_report
+from logtally.plans.logs import PATCH_MAIL_EVENTS_SQL, read_validated, write_validated
+from logtally.plans.reports import CAMPAIGN_REPORT_SQL, campaign_report, finish_report, partial_report
 from logtally.schemas import (
     MAIL_AVRO_SCHEMA,
     MAIL_FIELDS,
@@ -35,6 +38,18 @@ WHERE status IS NOT NULL AND email IS NOT NULL AND reason IS NOT NULL AND member
   AND premium IS NOT NULL AND visits IS NOT NULL AND adId IS NOT NULL AND monthly IS NOT NULL
 """
 
+# Report over complete events, after repeats are removed and corrections applied.
+NIGHTLY_CAMPAIGN_REPORT_SQL = CAMPAIGN_REPORT_SQL.replace(
+    "FROM mail_events",
+    "FROM (" + EXPORT_MAIL_LOG_AVRO_SQL.replace(
+        "FROM mail_events",
+        "FROM (" + PATCH_MAIL_EVENTS_SQL.replace(
+            "FROM mail_events e",
+            "FROM (SELECT * FROM mail_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at) = 1) e",
+        ) + ")",
+    ) + ")",
+)
+
 
 # Avro mail logs.
 
@@ -116,24 +131,35 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def write_report_by_day(report: DataFrame, table: str, mode: str = "errorifexists") -> None:
-    """Write report rows as a table partitioned by ``day``."""
-    report.select(*REPORT_COLUMNS).write.mode(mode).partitionBy("day").parquet(table)
+    """Write report rows as a table partitioned by ``day``, each day in few files."""
+    by_day = report.select(*REPORT_COLUMNS).hint("rebalance", "day")
+    by_day.write.mode(mode).partitionBy("day").parquet(table)
 
 
 def read_report_table(spark: SparkSession, table: str) -> DataFrame:
-    """A day-partitioned report table, with the report schema (no type inference)."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(table).select(*REPORT_COLUMNS)
+    """A day-partitioned report table, with the report schema (no type inference).
+
+    The row of count 0 that marks an emptied day is left out.
+    """
+    return spark.read.schema(REPORT_SCHEMA).parquet(table).select(*REPORT_COLUMNS).where("count > 0")
 
 
 def backfill_report(events: DataFrame, table: str, since: int) -> None:
-    """Recompute the report from ``since`` on and overwrite only the day partitions it produces.
+    """Recompute the report from ``since`` on and replace every day partition at or after it.
 
     Dynamic partition overwrite replaces exactly the partitions present in the
-    new rows; earlier days, and the null-day partition, are not touched.
+    new rows; earlier days, and the null-day partition, are not touched. A later day that
+    no longer has events is replaced by one row of count 0, which ``read_report_table`` skips.
     """
     report = campaign_report(events, since=since)
+    later = read_report_table(events.sparkSession, table).where(F.col("day") >= since).select("day").distinct()
+    emptied = later.join(report.select("day").distinct(), "day", "left_anti")
+    # Stored first: the table is overwritten while these days are read.
+    emptied = stored_side(emptied, "emptied-days").withColumn("count", F.lit(0).cast("long"))
     (
-        report.select(*REPORT_COLUMNS)
+        report.unionByName(emptied, allowMissingColumns=True)
+        .select(*REPORT_COLUMNS)
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -141,6 +167,33 @@ def backfill_report(events: DataFrame, table: str, since: int) -> None:
     )
 
 
+# The nightly run.
+
+
+def nightly_campaign_report(events: DataFrame, patches: DataFrame, out: str) -> DataFrame:
+    """From the raw mail log to a published daily report, all under ``out``.
+
+    Keeps the first-loaded copy of each event id, applies the field corrections and splits the
+    events by whether a required field is still missing: ``events/accepted=true`` and, with the
+    names of the missing fields, ``events/accepted=false``. ``report`` holds the daily report over
+    the accepted ones and is returned read back. Fails if an output exists.
+    """
+    spark = events.sparkSession
+    write_validated(patch_records(first_loaded(events), patches), f"{out}/events")
+    accepted = read_validated(spark, f"{out}/events", True, events.schema)
+    campaign_report(accepted).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def nightly_campaign_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily report over the log with repeats removed, corrections applied and incomplete events set aside."""
+    return nightly_campaign_report(
+        read_table(spark, tables_dir, "mail_events"),
+        read_table(spark, tables_dir, "mail_patches"),
+        out_dir or scratch_path(spark, "nightly_campaign_report"),
+    )
+
+
 # Report tables merged by key.
 
 

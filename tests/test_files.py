@@ -67,6 +67,28 @@ def test_backfill_rewrites_only_later_days(spark, data_root, scratch):
         assert os.path.getmtime(glob.glob(f"{table}/{p}/*.parquet")[0]) == t
 
 
+def test_backfill_empties_later_days_without_events(spark, data_root, scratch):
+    events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
+    since, gone = 1773187200000, 1773187200000 + 3 * 86_400_000
+    table = f"{scratch}/report"
+    files.write_report_by_day(reports.campaign_report(events), table)
+    left = events.where(~F.col("created").between(gone, gone + 86_400_000 - 1) | F.col("created").isNull())
+    assert left.count() < events.count()
+    for _ in range(2):
+        files.backfill_report(left, table, since)
+        assert_same_bag(spark_bag(files.read_report_table(spark, table)), spark_bag(reports.campaign_report(left)))
+    assert max(len(glob.glob(f"{day}/*.parquet")) for day in glob.glob(f"{table}/day=*")) == 1
+
+
+def test_nightly_report_and_quarantine(spark, tables, scratch):
+    events, patches = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("mail_events", "mail_patches"))
+    report = files.nightly_campaign_report(events, patches, scratch)
+    assert_same_bag(spark_bag(report), duck_bag(files.NIGHTLY_CAMPAIGN_REPORT_SQL, tables))
+    rejected = spark.read.parquet(f"{scratch}/events").where("not accepted")
+    assert rejected.where(F.size("missing") == 0).isEmpty()
+    assert report.agg(F.sum("count")).first()[0] + rejected.count() == events.select("id").distinct().count()
+
+
 def test_merge_is_exact_and_idempotent(spark, data_root, scratch):
     events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
     early = F.col("loaded_at") < F.timestamp_millis(F.lit(1773187200000))
