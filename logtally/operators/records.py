@@ -164,6 +164,16 @@ def map_values(df: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
     return df.select("key", fn(F.col("value")).alias("value"))
 
 
+def sum_by_field(records: DataFrame, by: str, total: str) -> DataFrame:
+    """Records grouped by the value of one field, with the sum of another, under their own names.
+
+    An unknown field raises while the plan is built. Other fields are not read.
+    """
+    require_fields(records, [by, total])
+    keyed = map_values(key_by(records, F.col(by)), lambda record: record.getField(total))
+    return keyed.groupBy(F.col("key").alias(by)).agg(F.sum("value").alias(total))
+
+
 def set_fields(df: DataFrame, where: Column, values: dict[str, Column]) -> DataFrame:
     """Copy of ``df`` with the named fields set to new values on rows matching ``where``.
 

@@ -21,8 +21,15 @@ from logtally.operators.aggregates import (
 )
 from logtally.operators.dedup import first_loaded
 from logtally.operators.joins import join_small
-from logtally.operators.records import filter_since, replace_field, select_field, unpack_record
-from logtally.schemas import REPORT_COLUMNS, REPORT_KEYS
+from logtally.operators.records import (
+    cast_columns,
+    filter_since,
+    pack_record,
+    replace_field,
+    select_field,
+    unpack_record,
+)
+from logtally.schemas import REPORT_COLUMNS, REPORT_KEYS, REPORT_RECORD_FIELDS, REPORT_SCHEMA
 from logtally.sources.tables import read_table
 
 # Daily report over the whole log (DuckDB dialect, tables as views by name).
@@ -119,6 +126,13 @@ SELECT 'day', day, NULL, NULL, count(*), min(created),
 FROM e GROUP BY day
 """
 
+# Daily report, each row packed into one record.
+CAMPAIGN_REPORT_RECORDS_SQL = (
+    "SELECT {'day': day, 'status': status, 'count': count, 'campaign': campaign, 'start_date': start_date, "
+    "'median_date': median_date, 'end_date': end_date, 'monthly': monthly} AS bi_report FROM ("
+    + CAMPAIGN_REPORT_SQL + ")"
+)
+
 # Typed input records counted per key.
 INPUT_REPORT_SQL = """
 SELECT input.day AS day, input.campaign AS campaign, input.status AS status,
@@ -257,6 +271,11 @@ def join_report_parts(
     return joined.select(*REPORT_COLUMNS)
 
 
+def campaign_report_records(events: DataFrame) -> DataFrame:
+    """Daily report with each row packed into one typed record, ``bi_report``, for a record sink."""
+    return pack_record(cast_columns(campaign_report(events), REPORT_SCHEMA), REPORT_RECORD_FIELDS, "bi_report")
+
+
 def input_report(inputs: DataFrame) -> DataFrame:
     """Typed input records counted per (day, campaign, status, monthly)."""
     return inputs.groupBy(
@@ -329,6 +348,11 @@ def campaign_report_rollup_job(spark: SparkSession, tables_dir: str) -> DataFram
     return campaign_report_rollup(read_table(spark, tables_dir, "mail_events"))
 
 
+def campaign_report_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily campaign report as one typed record per row."""
+    return campaign_report_records(read_table(spark, tables_dir, "mail_events"))
+
+
 def input_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed input records counted per (day, campaign, status, monthly)."""
     return input_report(read_table(spark, tables_dir, "mail_inputs"))

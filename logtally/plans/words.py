@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import fold_case, tokenize, tokenize_kept
+from logtally.operators.joins import stored_side
 from logtally.operators.records import sort_output
 from logtally.session import job_session
 from logtally.sources.tables import read_table
@@ -77,6 +78,17 @@ SELECT path, "offset",
 FROM text_lines
 """
 
+# The ten words of each file with the highest frequency times inverse file frequency.
+FILE_KEYWORDS_SQL = r"""
+WITH t AS (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\x0B\f\r]+')) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS occurrences FROM t GROUP BY ALL),
+s AS (SELECT path, word, occurrences,
+        round(occurrences * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+      FROM c)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, occurrences, score
+FROM s QUALIFY rank <= 10
+"""
+
 # Token counts in the reason text of bounced events; events = rows holding the token.
 BOUNCE_REASON_WORDS_SQL = r"""
 WITH r AS (SELECT row_number() OVER () AS rid, reason FROM mail_events
@@ -180,6 +192,29 @@ def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.
     )
 
 
+def file_keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each file apart: frequent in it, rare in the other files.
+
+    A word scores its occurrences in the file times the logarithm of all files over those that
+    hold it, rounded to six decimals; equal scores follow the word's code points. The counts are
+    stored, as both the file frequencies and the scores need them, and so are the frequencies, so
+    that the join can split a word found in very many files. Each task cuts a file's words to ``n``
+    before the shuffle.
+    """
+    counts = stored_side(word_count_by_file(lines), "words-by-file")
+    holding = stored_side(counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding")), "files-by-word")
+    files = lines.agg(F.count_distinct("path")).scalar()
+    score = F.round(F.col("count") * F.ln(files / F.col("holding")), 6)
+    best = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
+    return (
+        counts.join(holding, "word")
+        .select("path", "word", F.col("count").alias("occurrences"), score.alias("score"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select("path", "rank", "word", "occurrences", "score")
+    )
+
+
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """Each line's tokens, plain and in the legacy form with a leading empty token."""
     return lines.select(
@@ -276,6 +311,11 @@ def approx_top_words_job(
     return approx_top_words(read_table(spark, tables_dir, "text_lines"), support, error)
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten words that best characterize each file."""
+    return file_keywords(read_table(spark, tables_dir, "text_lines"), n)
+
+
 def tokenize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's tokens, plain and in the legacy form with a leading empty token."""
     return tokenize_lines(read_table(spark, tables_dir, "text_lines"))

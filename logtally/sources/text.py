@@ -38,7 +38,11 @@ def write_tsv(df: DataFrame, out: str, mode: str = "errorifexists") -> None:
 
 
 def read_tsv_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>count`` part files back as ``(word string, count bigint)``."""
+    """Read ``word<TAB>count`` part files back as ``(word string, count bigint)``.
+
+    Spark takes a U+FEFF at the start of a file for a byte order mark and skips it, so a first
+    word that begins with that character comes back without it.
+    """
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     return spark.read.schema(schema).option("sep", "\t").option("quote", "").option(
         "escape", ""

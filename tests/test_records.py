@@ -158,3 +158,10 @@ def test_scan_text_lines_and_paths(spark, scratch):
 def test_replace_field_keeps_a_name_that_differs_in_case_only(spark):
     df = spark.createDataFrame([(1, 2)], "day int, n int")
     assert [c.lower() for c in R.replace_field(df, "day", "Day", F.col("day") + 1).columns] == ["day", "n"]
+
+
+def test_sum_by_field_reads_the_named_fields_only(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 5, "x")], "word string, count long, other string")
+    assert set(map(tuple, R.sum_by_field(rows, "word", "count").collect())) == {("a", 3), (None, 5)}
+    with pytest.raises(ValueError):
+        R.sum_by_field(rows, "Word", "count")

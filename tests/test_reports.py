@@ -213,3 +213,10 @@ def test_totals_equal_daily_report_merged_over_days(spark, tables):
     )
     totals = reports.campaign_totals(events).select(*keys, "count", "start_date", "end_date")
     assert spark_bag(merged) == spark_bag(totals)
+
+
+def test_report_records_unpack_to_the_report(spark, tables):
+    packed = reports.campaign_report_records_job(spark, tables)
+    assert packed.schema["bi_report"].dataType.fieldNames() == reports.REPORT_RECORD_FIELDS
+    unpacked = packed.select("bi_report.*").select(*reports.REPORT_COLUMNS)
+    assert_same_bag(spark_bag(unpacked), duck_bag(reports.CAMPAIGN_REPORT_SQL, tables))
