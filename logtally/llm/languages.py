@@ -243,13 +243,18 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
 
 
 def identify_languages(
-    docs: DataFrame, labelled: Column, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
+    docs: DataFrame,
+    labelled: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    lang_column: str = "lang",
+    max_calibration: int = MAX_CALIBRATION,
 ) -> DataFrame:
     """The language of every whole text, learned from the rows where ``labelled`` holds.
 
     Returns ``lang_pred``, ``score`` (0 to 1: the language's share of the likelihood, over 100
     characters at most), ``cross_entropy`` (nats per character) and ``accepted``: the text is as likely
-    as nearly all labelled texts of that language. A null text, or one without a letter, is
+    as nearly all labelled texts of that language, judged by ``max_calibration`` of them. A null text, or one without a letter, is
     ``und`` with score 0; so is every text when no row has a language. Repeated rows get the
     same answer; an empty table gives an empty result.
     """
@@ -273,7 +278,7 @@ def identify_languages(
         return of_batch
 
     outputs = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "accepted": "boolean"}
-    lot = known.select(F.col(id_column).alias("_id")).orderBy(F.xxhash64("_id")).limit(MAX_CALIBRATION).distinct()
+    lot = known.select(F.col(id_column).alias("_id")).orderBy(F.xxhash64("_id")).limit(max_calibration).distinct()
     sample = known.join(F.broadcast(lot), known[id_column] == lot["_id"], "left_semi")
     seen = map_texts(sample, outputs, lambda: answers({}), id_column, text_column, by_batch=True)
     limits = {

@@ -39,16 +39,22 @@ def ngram_buckets(data: bytes) -> np.ndarray:
     return ((grams * np.uint32(2654435761)) >> np.uint32(32 - BITS)).astype(np.int64)
 
 
-def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
+def ngram_log_ratios(
+    docs: DataFrame,
+    trusted: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_trusted: int = MAX_TRUSTED,
+) -> np.ndarray:
     """Log ratio of the trusted to the corpus probability of each of the 65,536 buckets.
 
     All documents are counted; ``trusted`` holds the ids of trusted ones, at most
-    ``MAX_TRUSTED`` of which are used, chosen by a hash of the id. Each task adds its
+    ``max_trusted`` of which are used, chosen by a hash of the id. Each task adds its
     documents up before the shuffle. Without trusted text all ratios are zero.
     """
     chosen = (
         trusted.select(F.col(id_column).alias("_id")).where("_id is not null").distinct()
-        .orderBy(F.xxhash64("_id"), "_id").limit(MAX_TRUSTED)
+        .orderBy(F.xxhash64("_id"), "_id").limit(max_trusted)
     )
     marked = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(
         F.broadcast(chosen.withColumn("_trusted", F.lit(True))), "_id", "left"
@@ -71,11 +77,13 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_
     rows = counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).toPandas()
     totals = np.zeros((2, 1 << BITS))
     totals[:, rows["bucket"].to_numpy(np.int64)] = rows[["n", "n_trusted"]].to_numpy(np.float64).T
-    if not totals[1].any():
-        return np.zeros(1 << BITS)
-    corpus = (totals[0] + 1) / (totals[0].sum() + totals.shape[1])
-    target = (totals[1] / totals[1].sum() + SMOOTHING * corpus) / (1 + SMOOTHING)
-    return np.log(target / corpus)
+    ratios = np.zeros(1 << BITS)
+    if totals[1].any():
+        # Every document is counted, so a bucket without a count is never asked for.
+        seen = totals[0] > 0
+        corpus, target = (n[seen] / n.sum() for n in totals)
+        ratios[seen] = np.log((target / corpus + SMOOTHING) / (1 + SMOOTHING))
+    return ratios
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -123,6 +131,7 @@ def quality_rules(
     min_score: float = MIN_SCORE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_trusted: int = MAX_TRUSTED,
 ) -> DataFrame:
     """Rule counts, score and verdict of every document.
 
@@ -130,10 +139,10 @@ def quality_rules(
     its words in repeated three-word windows. It is kept if it passes them and its
     ``score`` (the log-likelihood ratio per n-gram) is at least ``min_score``; no
     verdict is drawn by lot. ``trusted`` is a table of the ids of trusted
-    documents. A null or empty text has no words and fails. Repeated rows are judged each;
+    documents, of which at most ``max_trusted`` are learned from. A null or empty text has no words and fails. Repeated rows are judged each;
     an empty table gives an empty result.
     """
-    ratios = ngram_log_ratios(docs, trusted, id_column, text_column).astype(np.float32)
+    ratios = ngram_log_ratios(docs, trusted, id_column, text_column, max_trusted).astype(np.float32)
 
     outputs = dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "long")
     outputs |= {"base_failed": "boolean", "kept": "boolean", "score": "double"}
@@ -146,9 +155,10 @@ def keep_good_documents(
     min_score: float = MIN_SCORE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_trusted: int = MAX_TRUSTED,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``quality_rules`` keeps."""
-    ratios = ngram_log_ratios(docs, trusted, id_column, text_column).astype(np.float32)
+    ratios = ngram_log_ratios(docs, trusted, id_column, text_column, max_trusted).astype(np.float32)
     place = docs.columns.index(text_column)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
