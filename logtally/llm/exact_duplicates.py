@@ -22,11 +22,14 @@ from logtally.streaming.sinks import keyed_update_sink, latest_by_key
 
 _STATE = "spark.sql.streaming.stateStore"
 #: State on disk; each commit writes what changed, and no space is reserved ahead, as
-#: a large job has very many small stores.
+#: a large job has very many small stores. All stores of an executor share one bounded
+#: cache, which would otherwise grow with their number.
 _ON_DISK = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.allowFAllocate": "false",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
