@@ -1,14 +1,15 @@
 """Rebuild conversations from mail-like messages that quote each other.
 
-Quoted lines begin with one ``>`` per level. The lines at the first level come from the message
-that is answered: hashes of the quoted lines lead to the message that wrote them first.
+Quoted lines begin with one ``>`` per level. Without the first mark, what a message quotes is the
+text of the message that it answers, with that one's own quotes inside. Hashes of this text, down to
+each level, lead to the answered message; so do hashes of single lines if only a part is quoted.
 Answers and the messages they answer form conversations, in which every text stands
 once and without quotes. Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.graph import connected_components
@@ -17,17 +18,38 @@ from logtally.session import scratch_path
 _MARKS = r"^(?:[ \t]*>)+"
 
 
-def message_lines(messages: DataFrame) -> DataFrame:
-    """``(id, sent, level, digest)`` of every line with text; level 0 is the writer's own.
+def message_keys(messages: DataFrame) -> DataFrame:
+    """``(id, sent, quoted, digest)`` of what every message says itself, and of what it quotes.
 
-    The digest ignores case, the quote marks, and how much white space there is.
+    There is a digest of each line, of the whole text down to each level of quotes, and of the whole
+    text with its end. They ignore case, blank lines, and how much white space there is.
     """
-    line = F.explode(F.split("text", "\r?\n")).alias("line")
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", _MARKS, "")), r"(?U)\s+", " "))
-    level = F.length(F.regexp_replace(F.regexp_extract("line", _MARKS, 0), "[^>]", ""))
+    def parsed(line: Column) -> Column:
+        words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"(?U)\s+", " "))
+        level = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
+        return F.struct(level.alias("level"), words.alias("words"))
+
+    def digest(text: Column) -> Column:
+        return F.md5(text.cast("binary"))
+
+    def keys(quoted: int) -> Column:
+        lines = F.filter("lines", lambda x: x.level >= quoted)
+
+        def whole(part: Column) -> Column:
+            return F.array_join(F.transform(part, lambda x: F.concat_ws(" ", x.level - quoted, x.words)), "\n")
+
+        single = F.transform(F.filter(lines, lambda x: x.level == quoted), lambda x: digest(x.words))
+        levels = F.array_distinct(F.transform(lines, lambda x: x.level))
+        passages = F.transform(levels, lambda k: digest(whole(F.filter(lines, lambda x: x.level <= k))))
+        closed = F.when(F.size(lines) > 0, F.array(digest(F.concat(whole(lines), F.lit("\n"))))).otherwise(F.array())
+        return F.transform(
+            F.array_distinct(F.concat(single, passages, closed)), lambda x: F.struct(F.lit(quoted == 1).alias("quoted"), x.alias("digest"))
+        )
+
+    lines = F.filter(F.transform(F.split("text", "\r?\n"), parsed), lambda x: x.words != "")
     return (
-        messages.select("id", "sent", line).select("id", "sent", level.alias("level"), words.alias("words"))
-        .where("words != ''").select("id", "sent", "level", F.md5(F.col("words").cast("binary")).alias("digest"))
+        messages.select("id", "sent", lines.alias("lines"))
+        .select("id", "sent", F.explode(F.concat(keys(0), keys(1))).alias("key")).select("id", "sent", "key.*")
     )
 
 
@@ -41,9 +63,10 @@ def rebuild_threads(
     without quoted lines. Within a conversation, the order of ``sent`` puts every
     message after the one that it answers.
 
-    A quoted line belongs to the earliest message that has it as a line of its own; the
-    answered message is the one that most first-level lines belong to, the latest of
-    them if there are several, and must be earlier than the answer. A null or empty text has an
+    The answered message is earlier than the answer and has the quoted text, or lines of it, as its own. What
+    the fewest messages have decides: the whole text with the quotes inside it before
+    the text alone, and that before single lines, of which a new one counts more than a
+    signature. Messages that the quote cannot tell apart are represented by the earliest. A null or empty text has an
     empty body and no parent. Rows with a null id are left as conversations of
     their own with a null ``conversation_id``; rows that repeat an id are one message and come back
     as often. An empty table gives an empty result.
@@ -58,19 +81,20 @@ def rebuild_threads(
     named = messages.select(
         F.col(id_column).alias("id"), F.col(sent_column).alias("sent"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    lines = stored(message_lines(named), "lines")
-    # One row per distinct line, so a line that very many messages share multiplies nothing.
+    keys = stored(message_keys(named), "keys")
+    # One row per distinct key, so a text that very many messages share multiplies nothing.
     written = stored(
-        lines.where("level = 0 and id is not null and sent is not null").groupBy("digest")
-        .agg(F.min(F.struct("sent", "id")).alias("source")),
+        keys.where("not quoted and id is not null and sent is not null").groupBy("digest")
+        .agg(F.min(F.struct("sent", "id")).alias("source"), F.count_distinct("id").alias("writers")),
         "written",
     )
     votes = (
-        lines.where("level = 1").join(written, "digest").where("source.sent < sent and source.id != id")
-        .groupBy("id", "source").agg(F.count("*").alias("votes"))
+        keys.where("quoted").join(written, "digest").where("source.sent < sent and source.id != id")
+        .groupBy("id", "source").agg(F.min("writers").alias("writers"), F.count("*").alias("votes"))
     )
     parents = stored(
-        votes.groupBy("id").agg(F.max_by("source.id", F.struct("votes", "source")).alias("parent_id")), "parents"
+        votes.groupBy("id").agg(F.max_by("source.id", F.struct(-F.col("writers"), "votes", "source")).alias("parent_id")),
+        "parents",
     )
     conversations = stored(
         connected_components(parents.select(F.col("id").alias("src"), F.col("parent_id").alias("dst"))), "conversations"

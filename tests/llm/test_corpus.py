@@ -153,3 +153,27 @@ def test_threads_of_quoting_messages(spark):
         4: (4, None, 0, "Something else"), 5: (5, None, 1, "Hm."), 6: (6, None, 0, ""),
     }
     assert rebuild_threads(docs.where("false")).count() == 0
+
+
+def test_threads_whose_lines_were_written_before(spark):
+    """The messages are made up for this test."""
+    messages = [
+        (1, 10, "Shall we meet?"),
+        (2, 11, "Yes.\n> Shall we meet?"),
+        (3, 12, "Is it done?"),
+        (4, 13, "Yes.\n> Is it done?"),
+        (5, 14, "Thanks!\n> Yes.\n>> Is it done?"),
+        (6, 15, "Good.\n> Thanks!\n>> Yes.\n>>> Is it done?"),
+        (7, 20, "First news\nAnn Example\nExample Street"),
+        (8, 21, "Second news\nAnn Example\nExample Street"),
+        (9, 22, "Read it.\n> Second news\n> Ann Example\n> Example Street"),
+        (10, 23, "Me too.\n> Second news\n> Example Street"),
+        (11, 30, "Yes."),
+        (12, 31, "To what?\n> Yes."),
+    ]
+    docs = spark.createDataFrame(messages, "message_id long, sent long, text string")
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in rebuild_threads(docs).collect()}
+    assert got == {
+        1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (3, 5),
+        7: (7, None), 8: (8, None), 9: (8, 8), 10: (8, 8), 11: (11, None), 12: (11, 11),
+    }
