@@ -6,7 +6,9 @@ No task can sort the suffixes of a whole corpus, so the strings are dealt out fi
 string is assigned to its anchor, the 32 bytes within it with the least hash. Equal strings have
 equal anchors, so all places of a string come together under the anchor's hash, and neighbouring
 strings mostly share one and travel as one segment. Segments whose anchor occurs nowhere else
-hold no repeat; the others are sorted, shard by shard, by ``suffixes``.
+hold no repeat; the others are sorted, shard by shard, by ``suffixes``. An anchor in a passage that very
+many texts share has too many segments for one task: their strings are dealt out once more, each by
+its own hash.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from logtally.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 32
-#: Bytes that are sorted together, unless one anchor has more.
+#: Bytes that are sorted together, about. The strings of an anchor with more are compared by their hashes.
 SHARD_BYTES = 6 << 20
 
 
@@ -134,6 +136,38 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sort()
 
 
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The 128-bit hash of every string of each segment."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, 100):  # a segment has hundreds of strings
+            part = batch.slice(k, 100)
+            contents = part.column(3).to_pylist()
+            counts = [len(content) - LENGTH + 1 for content in contents]
+            hashes = [
+                xxhash.xxh3_128_digest(content[a : a + LENGTH])
+                for content, count in zip(contents, counts, strict=True) for a in range(count)
+            ]
+            segment = pa.array(np.repeat(np.arange(len(counts)), counts))
+            starts = pa.array(np.concatenate([np.arange(count, dtype=np.int32) for count in counts]))
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(c).take(segment) for c in range(3)], starts, pa.array(hashes, pa.binary())],
+                names=["anchor", "digest", "n", "at", "string"],
+            )
+
+
+def _join_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of neighbouring starts in each segment's list."""
+    for batch in batches:
+        rows = []
+        for anchor, digest, starts in zip(*[batch.column(k).to_pylist() for k in range(3)], strict=True):
+            at = np.sort(np.array(starts, np.int64))
+            first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            last = np.append(first[1:], len(at)) - 1
+            rows += [(anchor, digest, a, b + 1) for a, b in zip(at[first].tolist(), at[last].tolist(), strict=True)]
+        columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor", "digest", "begin", "end"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text without the strings at the runs of starts."""
     for batch in batches:
@@ -188,20 +222,34 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.count("*").alias("n"), F.min(F.struct("row", "start", "starts")).alias("at")
     )
     contents = stored(contents, "contents")
-    shared = contents.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1").select("anchor")
-    wanted = (
-        contents.join(shared, "anchor").groupBy("at.row")
-        .agg(F.collect_list(F.struct("anchor", "digest", "n", "at.start", "at.starts")).alias("wanted"))
-    )
-    cut = texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(
-        _cut_segments, "anchor long, digest long, n long, content binary"
+    shared = stored(
+        contents.groupBy("anchor")
+        .agg(F.sum("n").alias("total"), F.sum(F.col("at.starts") + LENGTH - 1).alias("size")).where("total > 1"),
+        "shared",
     )
+    crowded = F.col("size") > SHARD_BYTES
+
+    def cut(anchors: DataFrame) -> DataFrame:
+        wanted = (
+            contents.join(anchors.select("anchor"), "anchor").groupBy("at.row")
+            .agg(F.collect_list(F.struct("anchor", "digest", "n", "at.start", "at.starts")).alias("wanted"))
+        )
+        return texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(
+            _cut_segments, "anchor long, digest long, n long, content binary"
+        )
+
+    run = "anchor long, digest long, begin long, end long"
     runs = stored(
-        cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-            _sort_shards, "anchor long, digest long, begin long, end long"
-        ),
-        "runs",
+        cut(shared.where(~crowded)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_shards, run), "runs"
     )
+    if not shared.where(crowded).isEmpty():
+        strings = stored(
+            cut(shared.where(crowded)).mapInArrow(_hash_strings, "anchor long, digest long, n long, at int, string binary"),
+            "strings",
+        )
+        repeated = stored(strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string"), "repeated")
+        starts = strings.join(repeated, "string").groupBy("anchor", "digest").agg(F.collect_list("at").alias("starts"))
+        runs = runs.unionByName(stored(starts.mapInArrow(_join_starts, run), "crowded_runs"))
     removed = listed.join(runs, ["anchor", "digest"]).groupBy("row").agg(
         F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")))
         .alias("runs")

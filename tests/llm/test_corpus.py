@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.llm import repeats
 from logtally.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from logtally.llm.languages import identify_languages
 from logtally.llm.mixing import cycled_weights, mix_sources, repeat_documents
@@ -98,6 +99,36 @@ def test_repeated_passages_equal_brute_force(spark):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_no_task_sorts_all_texts_around_a_common_passage(spark, monkeypatch):
+    most, sort_shards = 20_000, repeats._sort_shards
+
+    def watched(batches):
+        def sizes():
+            held = Counter()
+            for batch in batches:
+                for anchor, content in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                    held[anchor] += len(content)
+                assert max(held.values(), default=0) <= most
+                yield batch
+
+        yield from sort_shards(sizes())
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", most)
+    monkeypatch.setattr(repeats, "_sort_shards", watched)
+    rng = random.Random(9)
+    passage = sentence(rng, 70)[:350]
+    texts = [sentence(rng, 90) + passage + sentence(rng, 90) for _ in range(80)]
+    texts += [texts[0][-700:], texts[1][:800] + sentence(rng, 20), texts[2], sentence(rng, 90)]
+    times = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOCS)
+    rows = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    for i, t in enumerate(texts):
+        gone = {k for s in range(len(t) - 399) if times[t[s : s + 400]] > 1 for k in range(s, s + 400)}
+        left = "".join(c for k, c in enumerate(t) if k not in gone)
+        assert (rows[i].n_removed, rows[i].kept_sha256) == (len(gone), hashlib.sha256(left.encode()).hexdigest())
+    assert sum(r.n_removed > 0 for r in rows.values()) == 6
+
+
 def test_languages_of_texts_held_out(spark):
     rng = random.Random(6)
     sounds = {"xx": ["ka", "ri", "to", "mu"], "yy": ["sch", "ent", "ung", "ber"]}
