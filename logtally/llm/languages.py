@@ -1,7 +1,7 @@
 """Language identification with a character language model per language.
 
 Each language has an interpolated Kneser-Ney model over the characters of its words.
-The models share sorted arrays of n-gram hashes, with a column of log
+The models share sorted arrays of packed n-grams, with a column of log
 probabilities per language, so one binary search answers for all of them. A text gets
 the language with the lowest cross-entropy per character. It is rejected if that
 is higher than nearly all labelled text of the language shows.
@@ -9,23 +9,23 @@ is higher than nearly all labelled text of the language shows.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.texts import map_texts
+from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 
 ORDER = 4
-#: N-grams are told apart by so many bits of their hash; this bounds the models' size
-#: at ``ORDER * 2**HASH_BITS`` entries per language, whatever the corpus holds.
-HASH_BITS = 18
+#: Different n-grams times languages that the models hold, at most: 4 bytes each, in the driver and in every task.
+MAX_ENTRIES = 1 << 25
 #: Labelled documents on which the rejection limits are set, at most.
 MAX_CALIBRATION = 20_000
 #: Share of a language's labelled documents that its limit accepts.
@@ -60,17 +60,9 @@ def word_grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return [g[inner] for g in grams], word[inner]
 
 
-def hashed(grams: np.ndarray) -> np.ndarray:
-    """Spread packed n-grams over ``2**HASH_BITS`` values."""
-    x = grams.astype(np.uint64)
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-
-
 @dataclass
 class LanguageModels:
-    """Hash arrays per order with a column per language: ``keys[n]`` (sorted) of n-grams with
+    """Arrays per order with a column per language: ``keys[n]`` (sorted), the packed n-grams with
     ``log_p[n]``, and ``contexts[n]`` (sorted) with the log weight ``log_back[n]`` of the next lower order."""
 
     languages: list[str]
@@ -95,13 +87,13 @@ class LanguageModels:
             else:
                 later = rest[:0]
             gram = grams[n - 1][rest]
-            at, found = self._find(self.keys[n - 1], hashed(gram))
+            at, found = self._find(self.keys[n - 1], gram)
             out[rest[found]] += self.log_p[n - 1][at[found]]
             rest, gram = rest[~found], gram[~found]
             if n == 1:
                 out[rest] += UNSEEN
             else:
-                at, found = self._find(self.contexts[n - 1], hashed(gram >> np.uint64(16)))
+                at, found = self._find(self.contexts[n - 1], gram >> np.uint64(16))
                 out[rest[found]] += self.log_back[n - 1][at[found]]
             rest = np.concatenate([rest, later])
         return out
@@ -153,11 +145,10 @@ def gram_counts(words: DataFrame) -> DataFrame:
 
 
 def kneser_ney_counts(counts: DataFrame) -> DataFrame:
-    """The counts that Kneser-Ney smoothing uses, by language, order and hash.
+    """The counts that Kneser-Ney smoothing uses, by language, order and packed n-gram.
 
     The highest order, and n-grams at a word's start, count occurrences; the others count the
-    different characters before them. ``context`` and ``lower`` are the hashes of the n-gram
-    without its last and without its first character.
+    different characters before them.
     """
     first = [F.shiftrightunsigned("gram", 16 * n) for n in range(ORDER)]
     size = F.lit(1)
@@ -174,72 +165,80 @@ def kneser_ney_counts(counts: DataFrame) -> DataFrame:
         .groupBy("lang", "size", "gram").agg(F.count("*").alias("n"))
     )
 
-    def hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch.column(2).to_numpy().view(np.uint64)
-            size = batch.column(1).to_numpy().astype(np.uint64)
-            lower = gram & ((np.uint64(1) << (np.uint64(16) * (size - np.uint64(1)))) - np.uint64(1))
-            hashes = [pa.array(hashed(g)) for g in (gram, gram >> np.uint64(16), lower)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *hashes, batch.column(3)],
-                names=["lang", "size", "key", "context", "lower", "n"],
-            )
-
-    schema = "lang string, size int, key long, context long, lower long, n long"
-    return own.unionByName(before).mapInArrow(hash_grams, schema).groupBy("lang", "size", "key").agg(
-        F.sum("n").alias("n"), F.min("context").alias("context"), F.min("lower").alias("lower")
-    )
+    return own.unionByName(before).groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_models(counts: pd.DataFrame) -> LanguageModels:
+def build_models(counts: pa.Table) -> LanguageModels:
     """Interpolated Kneser-Ney models from the rows of ``kneser_ney_counts``."""
-    languages = sorted(counts["lang"].unique())
+    coded = counts["lang"].combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    languages = sorted(names)
+    lang = np.array([languages.index(x) for x in names], np.int64)[coded.indices.to_numpy()]
+    sizes, grams, times = (counts[c].to_numpy() for c in ("size", "gram", "n"))
+    grams = grams.view(np.uint64)
     models = LanguageModels(languages, [], [], [], [])
-    width = 1 << HASH_BITS
-    below = np.full((width, len(languages)), UNSEEN)
     for size in range(1, ORDER + 1):
-        rows = counts[counts["size"] == size]
-        keys, first = np.unique(rows["key"].to_numpy(np.int64), return_index=True)
-        context = rows["context"].to_numpy(np.int64)
-        contexts = np.unique(context)
-        log_p = np.full((width, len(languages)), UNSEEN)
-        log_back = np.zeros((width, len(languages)), np.float32)
-        for number, language in enumerate(languages):
-            own = rows[rows["lang"] == language]
-            key, n = own["key"].to_numpy(np.int64), own["n"].to_numpy(np.float64)
-            before, lower = own["context"].to_numpy(np.int64), own["lower"].to_numpy(np.int64)
+        rows = np.flatnonzero(sizes == size)
+        keys = np.unique(grams[rows])
+        contexts, context = np.unique(keys >> np.uint64(16), return_inverse=True)
+        # The log probabilities of the n-grams without their first character.
+        below = np.full((len(keys), len(languages)), UNSEEN)
+        if size > 1:
+            at, found = models._find(models.keys[-1], keys & np.uint64((1 << 16 * (size - 1)) - 1))
+            below[found] = models.log_p[-1][at[found]]
+        log_p = np.empty_like(below)
+        log_back = np.zeros((len(contexts), len(languages)), np.float32)
+        for number in range(len(languages)):
+            own = rows[lang[rows] == number]
+            key, n = np.searchsorted(keys, grams[own]), times[own].astype(np.float64)
+            before = context[key]
             once, twice = (n == 1).sum(), (n == 2).sum()
             discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-            total = np.bincount(before, n, width)
-            back = discount * np.bincount(before, minlength=width) / np.maximum(total, 1)
+            total = np.bincount(before, n, len(contexts))
+            back = discount * np.bincount(before, minlength=len(contexts)) / np.maximum(total, 1)
             seen = total > 0
             log_back[seen, number] = np.log(back[seen])
             # What this language lacks but another has falls back to the next lower order.
-            log_p[keys, number] = (
-                log_back[context[first], number] + below[rows["lower"].to_numpy(np.int64)[first], number]
-            )
+            log_p[:, number] = log_back[context, number] + below[:, number]
             log_p[key, number] = np.log(
-                (n - discount) / total[before] + back[before] * np.exp(below[lower, number].astype(np.float64))
+                (n - discount) / total[before] + back[before] * np.exp(below[key, number].astype(np.float64))
             )
         models.keys.append(keys)
-        models.log_p.append(log_p[keys].astype(np.float32))
+        models.log_p.append(log_p)
         models.contexts.append(contexts)
-        models.log_back.append(log_back[contexts])
-        below = log_p
+        models.log_back.append(log_back)
     return models
 
 
-def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModels:
-    """Fit a model per language on all rows with a non-null language."""
-    words = (
-        labelled.where(F.col(lang_column).isNotNull())
-        .select(
-            F.col(lang_column).cast("string").alias("lang"),
-            F.explode(F.split(F.lower(F.col(text_column)), r"[^\p{L}]+")).alias("word"),
+def fit_languages(
+    labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", max_entries: int | None = MAX_ENTRIES
+) -> LanguageModels:
+    """Fit a model per language on all rows with a non-null language.
+
+    The models tell all n-grams apart. If there are more than ``max_entries`` (n-grams times languages), the
+    languages with the most learn from a sample of their texts, a quarter each time, until
+    the models fit. With ``None``, all rows count, whatever memory that takes.
+    """
+    spark = labelled.sparkSession
+    base = scratch_path(spark, "languages")
+    lang, text = F.col(lang_column).cast("string"), F.col(text_column)
+    shares: dict[str, float] = {}
+    for attempt in itertools.count():
+        rows = labelled.where(lang.isNotNull())
+        if shares:
+            share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), lang)
+            rows = rows.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30))
+        words = (
+            rows.select(lang.alias("lang"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
+            .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
         )
-        .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
-    )
-    return build_models(kneser_ney_counts(gram_counts(words)).toPandas())
+        gram_counts(words).write.parquet(f"{base}/{attempt}")
+        counts = spark.read.parquet(f"{base}/{attempt}")
+        sizes = {row["lang"]: row["count"] for row in counts.groupBy("lang").count().collect()}
+        if max_entries is None or counts.select("gram").distinct().count() * len(sizes) <= max_entries:
+            return build_models(kneser_ney_counts(counts).toArrow())
+        mean = sum(sizes.values()) / len(sizes)
+        shares = {x: shares.get(x, 1.0) / (4 if n >= mean else 1) for x, n in sizes.items()}
 
 
 def identify_languages(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm import repeats
 from logtally.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from logtally.llm.languages import identify_languages
+from logtally.llm.languages import fit_languages, identify_languages
 from logtally.llm.mixing import cycled_weights, mix_sources, repeat_documents
 from logtally.llm.near_duplicates import dart_signature, drop_near_duplicates, near_duplicates
 from logtally.llm.repeats import repeated_passages
@@ -143,6 +143,21 @@ def test_languages_of_texts_held_out(spark):
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_language_models_tell_all_n_grams_apart(spark):
+    rng = random.Random(10)
+    words = ["".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(6)) for _ in range(1500)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::10]), "zz", "s") for i in range(10)], DOCS)
+    models = fit_languages(docs)
+    padded = [f" {w} " for w in words]
+    for n in (2, 3, 4):
+        # At a word's start, the n-gram of each shorter length stands for itself.
+        grams = {w[i : i + n] for w in padded for i in range(len(w) - n + 1)}
+        assert len(models.keys[n - 1]) == len(grams)
+    assert all((np.diff(k.astype(object)) > 0).all() for k in models.keys)
+    sampled = fit_languages(docs, max_entries=len(models.keys[3]))
+    assert 0 < len(sampled.keys[3]) < len(models.keys[3])
+
+
 def test_mix_meets_capped_targets(spark):
     rng = random.Random(7)
     rows = [(i, sentence(rng, rng.randint(1, 80)), None, rng.choice("aaaabc")) for i in range(600)]
