@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.session import scratch_path
+
 _ARROW = {
     "long": (T.LongType(), pa.int64()),
     "double": (T.DoubleType(), pa.float64()),
@@ -25,6 +28,21 @@ def utf8_texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def with_row_place(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` of every row, and ``at``: the file and row number, which tell apart rows that repeat.
+
+    A table that isn't read from Parquet files is written to the checkpoint folder first.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        at = F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("row"))
+        return docs.select(at.alias("at"), *[column.alias(name) for name, column in columns.items()])
+    except AnalysisException:
+        path = scratch_path(docs.sparkSession, "rows")
+        docs.select(*[column.alias(name) for name, column in columns.items()]).write.parquet(path)
+        return with_row_place(docs.sparkSession.read.parquet(path), **{name: F.col(name) for name in columns})
+
+
 def map_texts(
     docs: DataFrame,
     outputs: dict[str, str],
