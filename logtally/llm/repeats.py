@@ -181,12 +181,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     spans.append([begin, end])
             cuts = [0, *[x for span in spans for x in span], len(text)]
             left = b"".join([text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)])
-            rows.append((len(text), len(text) - len(left), len(spans), hashlib.sha256(left).hexdigest(), spans))
-        columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))]
+            readable = left.decode(errors="ignore")
+            rows.append((len(text), len(text) - len(left), len(spans), hashlib.sha256(left).hexdigest(), readable, spans))
+        columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-            names=[batch.schema.names[0], "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"],
+            names=[batch.schema.names[0], "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "removed"],
         )
 
 
@@ -196,7 +197,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Texts are UTF-8 bytes, and strings lie within one text. A string that occurs twice goes at
     all its places, also in the same text and where the places overlap; repeats are judged on the
     texts as they come. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
-    ``kept_sha256`` (of the bytes left) and ``removed`` (begin and end of each run).
+    ``kept_sha256`` (of the bytes left), ``text`` (the text left, without characters that lost a part of
+    their bytes) and ``removed`` (begin and end of each run).
 
     A null text is empty. Rows that repeat are different texts with the same content, so long
     ones lose everything. An empty table gives an empty result.
@@ -257,7 +259,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     schema = T.StructType([docs.schema[id_column]])
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema.add(name, T.LongType())
-    schema.add("kept_sha256", T.StringType()).add("removed", T.ArrayType(T.ArrayType(T.LongType())))
+    schema.add("kept_sha256", T.StringType()).add("text", T.StringType()).add("removed", T.ArrayType(T.ArrayType(T.LongType())))
     return (
         texts.join(removed, "row", "left").select(F.col("id").alias(id_column), "text", "runs")
         .mapInArrow(_remove, schema)

@@ -119,7 +119,7 @@ def _order_sampled(text: np.ndarray, rising: np.ndarray, sampled: np.ndarray, le
     return sampled[np.argsort(rank, kind="stable")]
 
 
-def repeated_starts(text: np.ndarray, length: int, budget: int = 1 << 24) -> np.ndarray:
+def repeated_starts(text: np.ndarray, length: int, budget: int = 1 << 20) -> np.ndarray:
     """Positions whose next ``length`` bytes also start elsewhere in ``text``.
 
     ``text`` holds pieces that each end with ``SEPARATOR``; the bytes of a piece alone count.
