@@ -10,12 +10,12 @@ is higher than nearly all labelled text of the language shows.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,21 +34,23 @@ UNDETERMINED = "und"
 
 #: Log probability of a character that no labelled text has.
 UNSEEN = np.float32(np.log(1e-6))
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Words are runs of letters; digits, fractions and superscripts are none.
+LETTER = r"\p{L}"
+_WORDS = regex.compile(f"{LETTER}+")
 
 
 def word_grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     """For each character of each word, and the blank after it, the n-grams that end there.
 
-    Returns one array per order (1 to ``ORDER``) of n-grams as packed 16-bit characters, and
-    the number of the word of each position. Words begin after a blank; where an
+    Returns one array per order (1 to ``ORDER``) of n-grams as packed UTF-16 characters (rare scripts take two
+    for a letter), and the number of the word of each position. Words begin after a blank; where an
     n-gram would reach further back, it stops at the blank.
     """
     joined = "".join([f" {w} " for w in words])
-    chars = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64) & np.uint64(0xFFFF)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    starts = np.cumsum(lengths) - lengths
-    word = np.repeat(np.arange(len(words)), lengths)
+    chars = np.frombuffer(joined.encode("utf-16-le"), "<u2").astype(np.uint64)
+    blanks = np.flatnonzero(chars == ord(" "))
+    starts = blanks[::2]
+    word = np.repeat(np.arange(len(words)), blanks[1::2] - starts + 1)
     place = np.arange(len(chars)) - starts[word]
     grams, packed = [chars], chars
     for n in range(1, ORDER):
@@ -102,17 +104,17 @@ class LanguageModels:
         """Nats per character of each text in each language, and the characters counted."""
         numbers: dict[str, int] = {}
         found = [
-            np.array([numbers.setdefault(w, len(numbers)) for w in _LETTERS.findall(text.decode().lower())], np.int64)
+            np.array([numbers.setdefault(w, len(numbers)) for w in _WORDS.findall(text.decode().lower())], np.int64)
             for text in texts
         ]
         words = list(numbers)
-        totals = np.zeros((len(words), len(self.languages)))
+        totals, lengths = np.zeros((len(words), len(self.languages))), np.zeros(len(words), np.int64)
         for start in range(0, len(words), 50_000):
             part = words[start : start + 50_000]
             grams, word = word_grams(part)
             first = np.flatnonzero(np.diff(word, prepend=-1))
             totals[start : start + len(part)] = np.add.reduceat(self.log_probabilities(grams), first, axis=0)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+            lengths[start : start + len(part)] = np.diff(first, append=len(word))
         size = np.array([lengths[w].sum() for w in found], np.int64)
         sums = np.array([totals[w].sum(axis=0) for w in found]).reshape(len(found), len(self.languages))
         return -sums / np.maximum(size, 1)[:, None], size
@@ -229,7 +231,7 @@ def fit_languages(
             share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), lang)
             rows = rows.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30))
         words = (
-            rows.select(lang.alias("lang"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
+            rows.select(lang.alias("lang"), F.explode(F.split(F.lower(text), f"[^{LETTER}]+")).alias("word"))
             .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
         )
         gram_counts(words).write.parquet(f"{base}/{attempt}")
