@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtally.operators.graph import connected_components
+from logtally.operators.history import latest_so_far
 from logtally.session import scratch_path
 
 _MARKS = r"^(?:[ \t]*>)+"
+#: The time line of a text that very many messages have is worked on in so many parts.
+_SPANS = 10_000
 
 
 def message_keys(messages: DataFrame) -> DataFrame:
-    """``(id, sent, quoted, digest)`` of what every message says itself, and of what it quotes.
+    """``(id, at, quoted, digest)`` of what every message says itself, and of what it quotes.
 
     There is a digest of each line, of the whole text down to each level of quotes, and of the whole
     text with its end. They ignore case, blank lines, and how much white space there is.
@@ -48,11 +52,30 @@ def message_keys(messages: DataFrame) -> DataFrame:
 
     lines = F.filter(F.transform(F.split("text", "\r?\n"), parsed), lambda x: x.words != "")
     return (
-        messages.select("id", "sent", lines.alias("lines"))
-        .select("id", "sent", F.explode(F.concat(keys(0), keys(1))).alias("key")).select("id", "sent", "key.*")
+        messages.select("id", "at", lines.alias("lines"))
+        .select("id", "at", F.explode(F.concat(keys(0), keys(1))).alias("key")).select("id", "at", "key.*")
     )
 
 
+def _latest_writers(keys: DataFrame, stored) -> DataFrame:
+    """``(id, source, writers)`` for what each message quotes: the latest earlier message that says it, and how many do.
+
+    Messages are reduced to one per digest and time, and the times of each digest are split
+    into spans, so a greeting that most messages begin with is spread over many tasks.
+    """
+    # Twice the time, and one less for what is quoted: a message never answers one of the same time.
+    said = keys.where("not quoted and id is not null and at is not null").groupBy("digest", (F.col("at") * 2).alias("at")).agg(
+        F.max(F.struct("at", "id")).alias("source"), F.count_distinct("id").alias("n")
+    )
+    quoted = keys.where("quoted and at is not null").select("id", "digest", (F.col("at") * 2 - 1).alias("at"))
+    times = stored(said.unionByName(quoted.select("digest", "at").distinct(), allowMissingColumns=True), "times")
+    writers = stored(times.groupBy("digest").agg(F.sum("n").alias("writers")).where("writers is not null"), "writers")
+    ends = times.agg(F.min("at").alias("first"), F.max("at").alias("last")).first()
+    span = ((ends["last"] or 0) - (ends["first"] or 0)) // _SPANS + 1
+    sources = stored(latest_so_far(times.drop("n"), ["digest"], "at", "source", span).where("source is not null"), "sources")
+    return quoted.join(sources, ["digest", "at"]).join(writers, "digest").where("source.id != id").select("id", "source", "writers")
+
+
 def rebuild_threads(
     messages: DataFrame, id_column: str = "message_id", sent_column: str = "sent", text_column: str = "text"
 ) -> DataFrame:
@@ -66,8 +89,8 @@ def rebuild_threads(
     The answered message is earlier than the answer and has the quoted text, or lines of it, as its own. What
     the fewest messages have decides: the whole text with the quotes inside it before
     the text alone, and that before single lines, of which a new one counts more than a
-    signature. Messages that the quote cannot tell apart are represented by the earliest. A null or empty text has an
-    empty body and no parent. Rows with a null id are left as conversations of
+    signature. Of several messages with the same, it is the latest before the answer. A null or empty text has an
+    empty body and no parent. A message without a time answers none, and none answers it. Rows with a null id are left as conversations of
     their own with a null ``conversation_id``; rows that repeat an id are one message and come back
     as often. An empty table gives an empty result.
     """
@@ -81,16 +104,11 @@ def rebuild_threads(
     named = messages.select(
         F.col(id_column).alias("id"), F.col(sent_column).alias("sent"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    keys = stored(message_keys(named), "keys")
-    # One row per distinct key, so a text that very many messages share multiplies nothing.
-    written = stored(
-        keys.where("not quoted and id is not null and sent is not null").groupBy("digest")
-        .agg(F.min(F.struct("sent", "id")).alias("source"), F.count_distinct("id").alias("writers")),
-        "written",
-    )
-    votes = (
-        keys.where("quoted").join(written, "digest").where("source.sent < sent and source.id != id")
-        .groupBy("id", "source").agg(F.min("writers").alias("writers"), F.count("*").alias("votes"))
+    numeric = isinstance(messages.schema[sent_column].dataType, T.NumericType)
+    at = F.col("sent").cast("long") if numeric else F.unix_micros(F.col("sent").cast("timestamp"))
+    keys = stored(message_keys(named.withColumn("at", at)), "keys")
+    votes = _latest_writers(keys, stored).groupBy("id", "source").agg(
+        F.min("writers").alias("writers"), F.count("*").alias("votes")
     )
     parents = stored(
         votes.groupBy("id").agg(F.max_by("source.id", F.struct(-F.col("writers"), "votes", "source")).alias("parent_id")),

@@ -136,10 +136,10 @@ def test_languages_of_texts_held_out(spark):
     for i in range(120):
         lang = rng.choice(["xx", "yy"])
         rows.append((i, " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(15)), lang, "s"))
-    docs = spark.createDataFrame([*rows, (500, None, "xx", "s"), (501, "12 !", None, "s"), (502, "karito", None, None)], DOCS)
+    docs = spark.createDataFrame([*rows, (500, None, "xx", "s"), (501, "12 !", None, "s"), (502, "karito", None, None), (503, "½ ²", None, None), (504, "①", None, None)], DOCS)
     got = {r.doc_id: r for r in identify_languages(docs, F.col("doc_id") < 80).collect()}
     assert all(got[i].lang_pred == lang and 0.9 < got[i].score <= 1 for i, _, lang, _ in rows)
-    assert (got[500].lang_pred, got[501].lang_pred, got[502].lang_pred) == ("und", "und", "xx")
+    assert [got[i].lang_pred for i in range(500, 505)] == ["und", "und", "xx", "und", "und"]
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
@@ -158,6 +158,41 @@ def test_language_models_tell_all_n_grams_apart(spark):
     assert 0 < len(sampled.keys[3]) < len(models.keys[3])
 
 
+def test_character_probabilities_equal_plain_kneser_ney(spark):
+    rng = random.Random(11)
+    letters = "abé\U00010400\U00010401"  # the last two differ only in their second UTF-16 character
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(40)).lower() for _ in range(5)]
+    models = fit_languages(spark.createDataFrame([(i, t, "zz", "s") for i, t in enumerate(texts)], DOCS))
+
+    def units(word):
+        coded = f" {word} ".encode("utf-16-le")
+        return tuple(coded[i : i + 2] for i in range(0, len(coded), 2))
+
+    padded = [units(word) for text in texts for word in text.split()]
+    seen = Counter(w[max(0, i - 3) : i + 1] for w in padded for i in range(1, len(w)))
+    counts = [Counter() for _ in range(5)]
+    longer = {gram for w in padded for i in range(len(w)) for gram in [w[max(0, i - k) : i + 1] for k in range(1, 4)]}
+    for gram, n in seen.items():
+        counts[len(gram)][gram] = n
+    for gram in longer:  # shorter n-grams count what can stand before them
+        counts[len(gram) - 1][gram[1:]] += 1
+
+    def probability(gram):
+        same = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        below = probability(gram[1:]) if len(gram) > 1 else 1e-6
+        if not same:
+            return below
+        once, twice = (sum(n == k for n in counts[len(gram)].values()) for k in (1, 2))
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        return (max(0, same.get(gram, 0) - discount) + discount * len(same) * below) / sum(same.values())
+
+    for text in ("ab", "éa ba", "\U00010428\U00010429a", "aaaaaa bébébé"):
+        places = [w[max(0, i - 3) : i + 1] for w in map(units, text.split()) for i in range(1, len(w))]
+        entropy, size = models.cross_entropies([text.encode()])
+        assert size[0] == len(places)
+        assert entropy[0][0] == pytest.approx(-np.mean([np.log(probability(g)) for g in places]), rel=1e-4)
+
+
 def test_mix_meets_capped_targets(spark):
     rng = random.Random(7)
     rows = [(i, sentence(rng, rng.randint(1, 80)), None, rng.choice("aaaabc")) for i in range(600)]
@@ -223,3 +258,42 @@ def test_threads_whose_lines_were_written_before(spark):
         1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (3, 5),
         7: (7, None), 8: (8, None), 9: (8, 8), 10: (8, 8), 11: (11, None), 12: (11, 11),
     }
+
+
+def test_conversations_that_open_alike_stay_apart(spark):
+    """The messages are made up for this test."""
+    messages = [
+        (1, 10, "Hi"), (2, 20, "Hello Ann\n> Hi"), (3, 500, "Hi"), (4, 510, "Hello Bob\n> Hi"), (5, 30, "How are you?\n> Hello Ann\n>> Hi"),
+        (6, 510, "Hi"), (7, 600, "Who is there?\n> Hi"), (8, None, "Hi"), (9, None, "Lost\n> Hi"),
+    ]
+    docs = spark.createDataFrame(messages, "message_id long, sent long, text string")
+    want = {1: (1, None), 2: (1, 1), 5: (1, 2), 3: (3, None), 4: (3, 3), 6: (6, None), 7: (6, 6), 8: (8, None), 9: (9, None)}
+    for sent in (F.col("sent"), F.timestamp_seconds("sent")):
+        rows = rebuild_threads(docs.withColumn("sent", sent)).collect()
+        assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows} == want
+
+
+def test_threads_equal_a_plain_search(spark):
+    """Conversations made up for this test; each message quotes the one before it in full."""
+    rng = random.Random(12)
+    messages, parents = [], {}
+    for conversation in range(40):
+        quoted, before, at = [], None, rng.randrange(1000)
+        for _ in range(rng.randint(1, 6)):
+            number, own = len(messages), rng.choice(["Hi", "Yes.", "No.", sentence(rng, 4)])
+            lines = [own, *["> " + line if line[0] != ">" else ">" + line for line in quoted]]
+            messages.append((number, at, "\n".join(lines)))
+            parents[number], before, quoted, at = before, number, lines, at + rng.randint(1, 50)
+    docs = spark.createDataFrame(messages, "message_id long, sent long, text string")
+    got = {r.message_id: r.parent_id for r in rebuild_threads(docs).collect()}
+    text = {number: (at, body) for number, at, body in messages}
+
+    def plain(number):
+        """The latest earlier message with exactly the quoted text."""
+        at, body = text[number]
+        quoted = "\n".join(line[2:] if line[1] == " " else line[1:] for line in body.split("\n")[1:])
+        same = [(a, other) for other, (a, b) in text.items() if b == quoted and a < at]
+        return max(same)[1] if same else None
+
+    assert got == {number: plain(number) for number in text}
+    assert sum(got[n] == parents[n] for n in got) > 0.9 * len(got)

@@ -15,6 +15,7 @@ from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.quality import quality_rules
 from logtally.llm.repeats import repeated_passages
 from logtally.llm.secrets import find_secrets
+from logtally.llm.threads import rebuild_threads
 from logtally.llm.token_counts import token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -42,6 +43,7 @@ OPERATORS = {
     "token counts": lambda d: token_counts(d, os.path.join(FOLDER, "byte_bpe_50k.json")),
     "languages": lambda d: identify_languages(d, ~held_out()),
     "secrets": find_secrets,
+    "threads": lambda d: rebuild_threads(d, "doc_id", "n_chars"),
     "exact duplicates": exact_duplicates,
     "encoding": lambda d: byte_bpe_round_trip(d, os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")),
 }
