@@ -67,6 +67,14 @@ def update_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
         query.awaitTermination()
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front where ``docs`` has a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_place(docs: DataFrame, name: str = "_at") -> DataFrame:
     """``docs`` with the file and row number of every row; a table that isn't read
     from files is written to the checkpoint folder first."""
@@ -80,13 +88,17 @@ def with_place(docs: DataFrame, name: str = "_at") -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, digest: Column | None = None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    digest: Column | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    place_column: str | None = None,
 ) -> DataFrame:
     """For every document the one that stays of its group of equal texts.
 
     Returns the id, ``keep_id`` (the largest id of the group), ``group_size``, ``kept``,
-    ``text_sha256`` and ``at``, the place of the row (``with_place``, which is used as it is if
-    ``docs`` has a column ``_at``). Texts are equal when all their bytes are; ``digest``, by
+    ``text_sha256`` and ``at``, the place of the row: what ``place_column`` holds, or else its file and
+    number (``with_place``). Texts are equal when all their bytes are; ``digest``, by
     default the SHA-256 of the text, only finds the candidates. A null text is empty
     and equal to other empty texts. Exactly one row of each group is kept, also where rows
     repeat; a null id stays only in a group without another. An empty table
@@ -94,13 +106,16 @@ def exact_duplicates(
     """
     spark = docs.sparkSession
     base = scratch_path(spark, "exact-duplicates")
-    docs = docs if "_at" in docs.columns else with_place(docs)
+    if place_column is None:
+        place_column = free_name(docs, "at")
+        docs = with_place(docs, place_column)
+    place = F.col(place_column).alias("at")
     text = F.coalesce(F.col(text_column), F.lit(""))
     sha = F.sha2(text.cast("binary"), 256)
     hint = sha if digest is None else digest.cast("string")
 
     docs.select(
-        F.col(id_column).alias("id"), F.col("_at").alias("at"), hint.alias("digest"), sha.alias("text_sha256")
+        F.col(id_column).alias("id"), place, hint.alias("digest"), sha.alias("text_sha256")
     ).write.parquet(f"{base}/arrivals")
     rows = spark.read.parquet(f"{base}/arrivals")
     arrivals = spark.readStream.schema(rows.schema).parquet(f"{base}/arrivals")
@@ -109,12 +124,11 @@ def exact_duplicates(
     latest_by_key(spark, f"{base}/updates", ["digest"]).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups")
 
-    # The hits: a group whose least and greatest text are the same has one text.
-    hits = groups.where("group_size > 1").select("digest")
-    texts = docs.select(hint.alias("digest"), text.alias("text"), F.col(id_column).alias("id"), F.col("_at").alias("at"))
+    # The bytes of all texts with the same digest are the same if the least text is the greatest.
+    # Copies are compared before the shuffle, so a text that very many documents share moves once per task.
+    texts = docs.select(hint.alias("digest"), text.alias("text"), F.col(id_column).alias("id"), place)
     different = (
-        texts.join(hits, "digest", "left_semi").groupBy("digest")
-        .agg(F.min("text").alias("least"), F.max("text").alias("most"))
+        texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
         .where("least != most").select("digest")
     )
     different.write.parquet(f"{base}/different")
@@ -139,9 +153,10 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that ``exact_duplicates`` doesn't keep."""
-    placed = with_place(docs)
-    dropped = exact_duplicates(placed, None, id_column, text_column).where("not kept").select(F.col("at").alias("_at"))
-    return placed.join(dropped, "_at", "left_anti").select(*docs.columns)
+    place = free_name(docs, "at")
+    placed = with_place(docs, place)
+    dropped = exact_duplicates(placed, None, id_column, text_column, place).where("not kept").select(F.col("at").alias(place))
+    return placed.join(dropped, place, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_exact_duplicates_also_with_a_weak_digest(spark):
     assert exact_duplicates(docs.where("false")).count() == 0
 
 
+def test_exact_duplicates_equal_brute_force(spark):
+    rng = random.Random(2)
+    texts = [rng.choice(["", "a", "A", "a\n", sentence(rng, 3), "same " * 2000]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t or None, None, "s") for i, t in enumerate(texts)], DOCS)
+    docs = docs.withColumn("at", F.lit("clash")).withColumn("_AT", F.lit("clash"))
+    groups = {t: [i for i, other in enumerate(texts) if other == t] for t in texts}
+    want = {i: (max(groups[t]), len(groups[t]), i == max(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_duplicates(docs).collect()} == want
+    left = drop_exact_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted((tuple(r) for r in docs.collect() if want[r.doc_id][2]), key=str)
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     rng = np.random.default_rng(0)
     x = rng.integers(0, 2**63, 300).astype(np.uint64)
