@@ -1,14 +1,14 @@
 """Group documents that are nearly the same, by weighted minwise hashing with darts.
 
-A document is the set of its five-word shingles. Hashing throws darts at the plane of
+A document is the set of its five-word shingles, each weighted by how often it occurs. Hashing throws darts at the plane of
 every shingle's weight and time, in fixed cells, so the same darts fall for the same
 shingle in every document. A dart below the shingle's weight belongs to the document and hits
 one coordinate of its signature; the earliest per coordinate stays. Two signatures
 agree in a coordinate with a chance equal to the documents' (weighted) Jaccard similarity, and
 only about k log k darts are thrown for k coordinates, however long a document is.
 
-Documents that agree in all coordinates of a band are candidates; their shingle sets
-are then compared exactly.
+Documents that agree in all coordinates of a band are candidates; their weighted sets are then
+compared exactly.
 """
 
 from __future__ import annotations
@@ -104,21 +104,23 @@ def shingles(data: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
     return _mix(total)
 
 
-def shingle_digest(elements: np.ndarray) -> str:
-    return xxhash.xxh3_128_hexdigest(elements.tobytes())
+def weighted_shingles(data: bytes) -> tuple[np.ndarray, np.ndarray, str]:
+    """The different shingles of a text, how often each occurs, and a digest of both; empty without words."""
+    elements, times = np.unique(shingles(data), return_counts=True)
+    return elements, times, xxhash.xxh3_128_hexdigest(elements.tobytes() + times.tobytes()) if len(elements) else ""
 
 
 def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``digest`` of each document's shingles, their number (``size``) and a hash per band of its signature."""
+    """``digest`` of each document's shingles, their number (``size``, repeats counted) and a hash per band of its signature."""
 
     def prepare():
         def of_text(data: bytes) -> tuple:
-            elements = np.unique(shingles(data))
-            if not len(elements):
+            elements, times, digest = weighted_shingles(data)
+            if not digest:
                 return "", 0, []
-            signature = dart_signature(elements, np.ones(len(elements)), BANDS * ROWS).reshape(BANDS, ROWS)
+            signature = dart_signature(elements, times.astype(np.float64), BANDS * ROWS).reshape(BANDS, ROWS)
             bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=k) for k, band in enumerate(signature)]
-            return shingle_digest(elements), len(elements), np.array(bands, np.uint64).view(np.int64)
+            return digest, int(times.sum()), np.array(bands, np.uint64).view(np.int64)
 
         return of_text
 
@@ -126,12 +128,18 @@ def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def _shingle_sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``digest`` and 32-bit hashes of the shingles of each document."""
+    """``digest`` and 32-bit hashes of the shingles of each document.
+
+    The first, second and further places of a shingle have hashes of their own, so what two documents
+    have in common is the sum of the lesser weights.
+    """
 
     def prepare():
         def of_text(data: bytes) -> tuple:
-            elements = np.unique(shingles(data))
-            return shingle_digest(elements) if len(elements) else "", np.unique(elements.astype(np.uint32)).view(np.int32)
+            elements, times, digest = weighted_shingles(data)
+            place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            placed = _mix(np.repeat(elements, times) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            return digest, np.unique(placed.astype(np.uint32)).view(np.int32)
 
         return of_text
 
@@ -146,8 +154,8 @@ def near_duplicates(
 ) -> DataFrame:
     """The group of near-duplicates of every document.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets is ``min_similarity`` or
-    more; groups are the connected components of the links. Returns the id, ``class_id`` (the
+    Two documents are linked if the Jaccard similarity of their weighted shingle sets is ``min_similarity``
+    or more; groups are the connected components of the links. Returns the id, ``class_id`` (the
     least id of the group) and ``class_size`` (its rows).
 
     Documents with the same shingles are one node of the graph, so copies cost one row each. In

@@ -69,11 +69,13 @@ def test_near_duplicates_equal_brute_force(spark):
                 words[rng.randrange(len(words))] = "changed"
             texts.append(" ".join(words))
     texts += [texts[0], None, "", "one two", "one two"]
-    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in ((t or "").split() for t in texts)]
+    # The same shingles, but not as often: 50 or 58 times are nearly the same, 90 times are not.
+    texts += [f"{texts[8]} " * n for n in (50, 58, 90)]
+    sets = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in ((t or "").split() for t in texts)]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            if (sets[i] & sets[j]).total() >= 0.8 * (sets[i] | sets[j]).total():
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOCS)
