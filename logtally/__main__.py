@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logtally.plans import audiences, files, logs, members, model, reports, words
+from logtally.plans import audiences, files, journeys, logs, members, model, reports, vocabulary, words
 from logtally.session import job_session
 
-MODULES = [reports, words, members, audiences, logs, files, model]
+MODULES = [reports, words, vocabulary, members, audiences, journeys, logs, files, model]
 
 
 def available_jobs() -> dict:

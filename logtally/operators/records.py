@@ -149,9 +149,17 @@ def select_field(df: DataFrame, field: str, to: str) -> DataFrame:
     return df.select(F.col(field).alias(to))
 
 
-def drop_leading(df: DataFrame, n: int) -> DataFrame:
-    """Remove the first ``n`` fields by position."""
-    return df.select(*df.columns[n:])
+def drop_leading(df: DataFrame, column: str, n: int = 1) -> DataFrame:
+    """Record ``column`` without its first ``n`` fields, whatever their names.
+
+    A record with fewer fields raises while the plan is built; one with exactly ``n`` becomes an
+    empty record, and a null record stays null.
+    """
+    fields = _fields(df, column)
+    if not 0 <= n <= len(fields):
+        raise ValueError(f"record {column} has {len(fields)} fields, cannot remove the first {n}")
+    rest = F.struct(*[F.col(column).getField(name).alias(name) for name in fields[n:]])
+    return df.withColumn(column, F.when(F.col(column).isNotNull(), rest))
 
 
 def key_by(df: DataFrame, key: Column) -> DataFrame:

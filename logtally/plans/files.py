@@ -19,6 +19,7 @@ from logtally.plans.reports import CAMPAIGN_REPORT_SQL, campaign_report, finish_
 from logtally.schemas import (
     MAIL_AVRO_SCHEMA,
     MAIL_FIELDS,
+    MAIL_LOG_SCHEMA,
     REPORT_AVRO_SCHEMA,
     REPORT_COLUMNS,
     REPORT_KEYS,
@@ -203,10 +204,13 @@ def _merge_state(events: DataFrame) -> DataFrame:
     )
 
 
+_APPLIED = "version long, batch string, day long, touched boolean"
+
+
 def _applied(spark: SparkSession, table: str) -> DataFrame | None:
-    """``(version, batch)`` of every finished merge, or None before the first."""
+    """``version`` and ``batch`` of every finished merge, with a ``touched`` row for each day in it; None before the first."""
     try:
-        return spark.read.schema("version long, batch string").parquet(f"{table}/applied")
+        return spark.read.schema(_APPLIED).parquet(f"{table}/applied")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
@@ -214,47 +218,50 @@ def _applied(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def current_merge_state(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the newest snapshot of a merged report table."""
-    newest = _applied(spark, table).agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table}/state/version={newest}")
+    """The rows of a merged report table: each day as the last merge that touched it left it."""
+    days = _applied(spark, table).where("touched").groupBy(F.col("day").alias("of_day")).agg(F.max("version").alias("newest"))
+    # By path, so that no file of an outdated or unfinished version is listed.
+    versions = [f"{table}/state/version={row['newest']}" for row in days.select("newest").distinct().collect()]
+    fields = [f"{name} {kind}" for name, kind in _merge_state(spark.createDataFrame([], MAIL_LOG_SCHEMA)).dtypes]
+    if not versions:
+        return spark.createDataFrame([], ", ".join(fields))
+    state = spark.read.schema(", ".join([*fields, "version long"])).option("basePath", f"{table}/state").parquet(*versions)
+    newest = (F.col("version") == F.col("newest")) & F.col("day").eqNullSafe(F.col("of_day"))
+    return state.join(days, newest, "left_semi").drop("version")
 
 
 def merge_report_batch(spark: SparkSession, table: str, events: DataFrame, batch: str) -> bool:
     """Merge one loaded batch of events into a report table kept by key.
 
     The table keeps, per key, the count, least and greatest time and the exact
-    mean parts, so merged means stay exact. Each merge writes a new complete
-    snapshot under ``state`` and then its version and batch id as one row under
-    ``applied``; only listed snapshots count. A batch whose id is listed is skipped, so
-    re-applying it changes nothing, and a merge that died before its row was written is
-    done again from the snapshot before it. One merge may run at a time.
-    Returns whether the batch was applied.
+    mean parts, so merged means stay exact. A merge reads and writes only the days that the batch
+    touches, as a new version under ``state``; all other days keep their files. It then
+    lists its version, batch id and days in one file under ``applied``, and only what is listed
+    counts. A batch whose id is listed is skipped, so re-applying it changes nothing, and a merge that
+    died before that is done again. One merge may run at a time. Returns whether the batch was applied.
     """
-    state = _merge_state(events)
     applied = _applied(spark, table)
     version = 1
     if applied is not None:
         if not applied.where(F.col("batch") == str(batch)).isEmpty():
             return False
         version += applied.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    merged = stored_side(_merge_state(events), "merged-batch")
+    days = stored_side(merged.select("day").distinct(), "merged-days")
     if version > 1:
-        merged = (
-            current_merge_state(spark, table)
-            .unionByName(state)
-            .groupBy(*REPORT_KEYS)
-            .agg(*merge_time_measures())
-        )
-    else:
-        merged = state
-    merged.write.mode("overwrite").parquet(f"{table}/state/version={version}")
-    spark.createDataFrame([(version, str(batch))], "version long, batch string").coalesce(1).write.mode("append").parquet(
-        f"{table}/applied"
-    )
+        touched = days.withColumnRenamed("day", "of_day")
+        before = current_merge_state(spark, table).join(touched, F.col("day").eqNullSafe(F.col("of_day")), "left_semi")
+        merged = before.unionByName(merged).groupBy(*REPORT_KEYS).agg(*merge_time_measures())
+    merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{table}/state/version={version}")
+    listed = days.withColumn("touched", F.lit(True)).unionByName(spark.createDataFrame([(None, False)], "day long, touched boolean"))
+    listed.select(F.lit(version).cast("long").alias("version"), F.lit(str(batch)).alias("batch"), "day", "touched").coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{table}/applied")
     return True
 
 
 def read_merged_report(spark: SparkSession, table: str) -> DataFrame:
-    """The report (table columns) from the newest snapshot of a merged table."""
+    """The current report (table columns) of a merged table."""
     return finish_report(current_merge_state(spark, table)).select(*REPORT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from logtally.functions.time import run_time_ms
 from logtally.operators.dedup import distinct_rows, duplicate_ids
 from logtally.operators.quality import patch_outcomes, patch_records, validate_records
-from logtally.operators.records import pop_field, put_field
+from logtally.operators.records import drop_leading, pop_field, put_field
 from logtally.schemas import MAIL_LOG_COLUMNS
 from logtally.session import scratch_path
 from logtally.sources.tables import read_table
@@ -55,6 +55,11 @@ SELECT input.day AS value,
 FROM mail_inputs
 """
 
+# Typed input records without their first field.
+DROP_LEADING_SQL = """
+SELECT struct_pack(status := input.status, campaign := input.campaign, monthly := input.monthly) AS input FROM mail_inputs
+"""
+
 
 def filter_status(events: DataFrame, status: str = "bounced") -> DataFrame:
     """Events whose status equals ``status`` exactly (case and spaces matter)."""
@@ -165,6 +170,11 @@ def pop_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pop_field(read_table(spark, tables_dir, "mail_inputs"), "input", "day")
 
 
+def drop_leading_job(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """Typed input records without their first ``n`` fields."""
+    return drop_leading(read_table(spark, tables_dir, "mail_inputs"), "input", n)
+
+
 # Usable corrections: a known field and a null or parsable value (DuckDB dialect).
 _USABLE_PATCH_SQL = """
   field IN ('status', 'email', 'reason', 'memberId', 'campaign', 'created', 'id', 'lang',

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.plans import files, reports
+from logtally.plans.reports import campaign_report
 from logtally.schemas import MAIL_FIELDS, REPORT_RECORD_FIELDS
 from logtally.sources.avro import AVRO_FORMAT
 from tests.helpers import assert_same_bag, duck_bag, spark_bag
@@ -101,6 +102,24 @@ def test_merge_is_exact_and_idempotent(spark, data_root, scratch):
     assert once == spark_bag(reports.campaign_report(events))
 
 
+def test_merge_leaves_the_files_of_other_days_alone(spark, data_root, scratch):
+    events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet")
+    events = events.unionByName(events.limit(3).withColumn("created", F.lit(None).cast("long")))
+    days = [r.day for r in campaign_report(events).select("day").distinct().orderBy("day").collect()]
+    assert days[0] is None
+    table = f"{scratch}/merged"
+    files.merge_report_batch(spark, table, events, "all")
+    more = events.where(F.col("created").isNull() | F.col("created").between(days[-5], days[-5] + 86_399_999))
+    assert files.merge_report_batch(spark, table, more, "more")
+    assert len(os.listdir(f"{table}/state/version=1")) >= len(days)
+    assert sorted(x for x in os.listdir(f"{table}/state/version=2") if x.startswith("day=")) == sorted(
+        [f"day={days[-5]}", "day=__HIVE_DEFAULT_PARTITION__"]
+    )
+    assert not files.merge_report_batch(spark, table, more, "more")
+    assert files.merge_report_batch(spark, table, events.where("false"), "nothing")
+    assert_same_bag(spark_bag(files.read_merged_report(spark, table)), spark_bag(campaign_report(events.unionByName(more))))
+
+
 def test_merge_tells_batch_ids_apart_as_text(spark, data_root, scratch):
     events = spark.read.parquet(f"{data_root}/sf0.001/mail_events.parquet").limit(50)
     table = f"{scratch}/merged"

@@ -73,7 +73,17 @@ def test_pack_cast_keyby_mapvalues(spark):
     assert cast.schema["count"].dataType == T.LongType()
     keyed = R.map_values(R.key_by(df, F.col("word")), lambda v: v.getField("count"))
     assert sorted(map(tuple, keyed.collect())) == [("a", 1), ("b", 2)]
-    assert R.drop_leading(df, 1).columns == ["count"]
+
+
+def test_drop_leading_goes_by_position(spark):
+    df = spark.sql("SELECT named_struct('a', 1, 'b', CAST(NULL AS STRING), 'c', true) AS r, 9 AS other")
+    assert R.drop_leading(df, "r", 0).collect() == df.collect()
+    assert [tuple(row.r) for row in R.drop_leading(df, "r").collect()] == [(None, True)]
+    assert R.drop_leading(R.drop_leading(df, "r"), "r").dtypes == R.drop_leading(df, "r", 2).dtypes
+    assert R.drop_leading(df, "r", 3).schema["r"].dataType.fieldNames() == []
+    for n in (-1, 4):
+        with pytest.raises(ValueError):
+            R.drop_leading(df, "r", n)
 
 
 def test_date_bound_parsing():
