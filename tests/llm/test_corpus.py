@@ -114,6 +114,20 @@ def test_repeated_passages_equal_brute_force(spark):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_passages_go_from_400_bytes_on(spark):
+    rng = random.Random(13)
+    lengths = [300, 350, 399, 400, 401, 450, 600, 1500]
+    passages = [sentence(rng, 600)[:n] for n in lengths]
+    # The digits around a passage differ between its copies.
+    texts = [f"{sentence(rng, 40)}{i}{passage}{i}{sentence(rng, 40)}" for i in range(3) for passage in passages]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOCS)
+    for row in repeated_passages(docs).collect():
+        passage = passages[row.doc_id % len(passages)]
+        gone = passage if len(passage) >= 400 else ""
+        assert row.n_removed == len(gone)
+        assert row.text == texts[row.doc_id].replace(gone, "")
+
+
 def test_no_task_sorts_all_texts_around_a_common_passage(spark, monkeypatch):
     most, sort_shards = 20_000, repeats._sort_shards
 
