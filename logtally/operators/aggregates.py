@@ -40,11 +40,6 @@ def merge_mean_parts() -> list[Column]:
     return [F.sum(c).alias(c) for c in MEAN_PARTS]
 
 
-def exact_total(sum_hi: str = "sum_hi", sum_lo: str = "sum_lo") -> Column:
-    """The exact sum of the values as decimal(38,0)."""
-    return F.expr(_total_sql(sum_hi, sum_lo))
-
-
 def _total_sql(sum_hi: str, sum_lo: str) -> str:
     return (
         f"(cast(`{sum_hi}` as decimal(38,0)) * {1 << _SHIFT} + cast(`{sum_lo}` as decimal(38,0)))"
@@ -81,11 +76,6 @@ def group_mean(df: DataFrame, keys: list[str], field: str) -> DataFrame:
     return parts.select(*keys, exact_mean().alias(field))
 
 
-def group_sum(df: DataFrame, keys: list[str], field: str) -> DataFrame:
-    """Sum of ``field`` per key, keeping its name."""
-    return df.groupBy(*keys).agg(F.sum(field).alias(field))
-
-
 def time_measures(value: Column | str = "created") -> list[Column]:
     """Count of rows, least and greatest value, and the mean parts, for one ``agg``."""
     v = _col(value)
