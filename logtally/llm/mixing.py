@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.operators.running import running_sums
 from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 
@@ -21,30 +22,28 @@ def word_count(text: Column) -> Column:
 
 
 def capped_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
-    """Share ``total`` among ``sources(source, source_size, weight)`` by weight, at most ``max_epochs``
+    """Share ``total`` among ``sources(_source, source_size, weight)`` by weight, at most ``max_epochs``
     times a source's size each.
 
-    Sources above their cap are held there and their excess goes to the others by
-    weight, until none is above. The driver sees two sums per step, and every step
-    caps at least one more source. A null or negative weight counts as 0. If
-    the caps allow less than ``total``, all sources with a weight stop at their cap.
+    Sources above their cap are held there and their excess goes to the others by weight, until none
+    is above. As the level rises, sources reach their caps in the order of cap by weight, so running sums in that order tell
+    what the mix holds when each is full. The sources that are full within ``total`` are held, and
+    the others share the rest: the number of jobs is the same for any number of sources. A null or
+    negative weight counts as 0. If the caps allow less than ``total``, all sources with a weight stop at their cap.
     """
-    cap = F.col("source_size") * F.lit(float(max_epochs))
-    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    level = 0.0
-    held = -1
-    while True:
-        full = weight * F.lit(level) >= cap
-        sums = sources.agg(
-            F.coalesce(F.sum(F.when(full, cap)), F.lit(0.0)).alias("capped"),
-            F.coalesce(F.sum(F.when(~full, weight)), F.lit(0.0)).alias("open"),
-            F.count(F.when(full, 1)).alias("held"),
-        ).first()
-        if sums["held"] == held or not sums["open"]:
-            break
-        held = sums["held"]
-        level = max(0.0, total - sums["capped"]) / sums["open"]
-    return sources.withColumn("target", F.least(weight * F.lit(level), cap))
+    shared = sources.withColumn("_weight", F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))).withColumn(
+        "_cap", F.col("source_size") * F.lit(float(max_epochs))
+    )
+    weighted = shared.where("_weight > 0").select("_source", "_cap", "_weight", (F.col("_cap") / F.col("_weight")).alias("_full"))
+    all_weights = weighted.agg(F.sum("_weight")).first()[0] or 0.0
+    order = [F.col("_full"), F.col("_source").asc_nulls_last()]
+    filled = running_sums(weighted, order, held=F.col("_cap"), closed=F.col("_weight"))
+    mixed = F.col("held") + F.col("_full") * (F.lit(all_weights) - F.col("closed"))
+    full = filled.where(mixed <= F.lit(float(total))).agg(F.max("held").alias("held"), F.max("closed").alias("closed")).first()
+    open_weights = all_weights - (full["closed"] or 0.0)
+    level = (total - (full["held"] or 0.0)) / open_weights if open_weights > 0 else float("inf")
+    target = F.when(F.col("_weight") > 0, F.least(F.col("_weight") * F.lit(level), F.col("_cap"))).otherwise(F.lit(0.0))
+    return shared.withColumn("target", target).drop("_weight", "_cap")
 
 
 def _draw(group: pa.Table) -> pa.Table:
@@ -150,11 +149,9 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
     """Weights for the sources in code-point order, null last, taken from ``cycle`` over and over."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    placed = running_sums(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], place=F.lit(1))
     values = F.array(*[F.lit(float(w)) for w in cycle])
-    return docs.select("source").distinct().select(
-        "source", F.get(values, F.pmod(place, F.lit(len(cycle)))).alias("weight")
-    )
+    return placed.select("source", F.get(values, F.pmod(F.col("place") - 1, F.lit(len(cycle))).cast("int")).alias("weight"))
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

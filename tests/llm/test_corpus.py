@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtally.llm import repeats
 from logtally.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from logtally.llm.languages import fit_languages, identify_languages
-from logtally.llm.mixing import cycled_weights, mix_sources, repeat_documents
+from logtally.llm.mixing import capped_targets, cycled_weights, mix_sources, repeat_documents
 from logtally.llm.near_duplicates import dart_signature, drop_near_duplicates, near_duplicates
 from logtally.llm.repeats import repeated_passages
 from logtally.llm.suffixes import repeated_starts
@@ -326,3 +326,24 @@ def test_threads_equal_a_plain_search(spark):
 
     assert got == {number: plain(number) for number in text}
     assert sum(got[n] == parents[n] for n in got) > 0.9 * len(got)
+
+
+def test_targets_equal_plain_water_filling(spark):
+    rng = random.Random(8)
+    sources = [(f"s{i}", rng.choice([0, 5, 40, 900, 20_000]), rng.choice([None, 0.0, 0.5, 1.0, 3.0])) for i in range(300)] + [(None, 70, 2.0)]
+    table = spark.createDataFrame(sources, "_source string, source_size long, weight double")
+    for share in (0.0, 0.3, 1.5, 5.0):
+        total = share * sum(size for _, size, _ in sources)
+        held = {source for source, _, weight in sources if not weight}
+        want = dict.fromkeys(held, 0.0)
+        while True:
+            rest = [s for s in sources if s[0] not in held]
+            level = (total - sum(want.values())) / (sum(weight for _, _, weight in rest) or 1.0)
+            above = {source: 2.0 * size for source, size, weight in rest if weight * level > 2.0 * size}
+            if not above:
+                break
+            want |= above
+            held |= set(above)
+        want |= {source: weight * level for source, _, weight in rest}
+        got = {r._source: r.target for r in capped_targets(table, total, 2.0).collect()}
+        assert got == pytest.approx(want)
