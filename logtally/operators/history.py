@@ -13,33 +13,42 @@ from pyspark.sql import functions as F
 from logtally.functions.time import time_bucket
 
 
-def count_recent(rows: DataFrame, key: str, at: str, counted: Column, span_ms: int, out: str) -> DataFrame:
-    """Per distinct ``(key, at)``: ``out``, the rows of that key with ``counted`` true and a time
-    in ``[at - span_ms, at)``. Rows without a key or time are left out.
+def count_recent(rows: DataFrame, key: str, at: str, counted: Column, spans: dict[str, int]) -> DataFrame:
+    """Per distinct ``(key, at)``, for each column and number of milliseconds in ``spans``: the rows of
+    that key with ``counted`` true and a time in ``[at - milliseconds, at)``. Rows without a key or
+    time are left out.
 
-    A row counts from just after its time until ``span_ms`` later, so it adds one at its time and
-    takes one away when it leaves. Spans are ``span_ms`` long: only the one before can still matter.
+    A row counts from just after its time until it leaves, so it adds one at its time and takes one away
+    then. A key's time line is cut into pieces as long as the longest span: only the piece before can
+    still matter, so one shuffle serves all spans.
     """
     times = (
         rows.where(F.col(key).isNotNull() & F.col(at).isNotNull())
         .groupBy(key, F.col(at).alias("at"))
         .agg(F.count_if(counted).alias("n"))
     )
-    span = time_bucket("at", span_ms)
+    longest = max(spans.values())
+    piece = time_bucket("at", longest)
 
-    def change(span: Column, at: Column, by: Column, asked: bool) -> Column:
-        return F.struct(span.alias("span"), at.alias("at"), by.alias("by"), F.lit(asked).alias("asked"))
+    def change(piece: Column, at: Column, by: dict[str, Column], asked: bool) -> Column:
+        amounts = [by.get(out, F.lit(0).cast("long")).alias(out) for out in spans]
+        return F.struct(piece.alias("piece"), at.alias("at"), F.lit(asked).alias("asked"), *amounts)
 
+    n, following = F.col("n"), piece + longest
+    lasting = {out: F.when(F.col("at") + ms >= following, n).otherwise(0) for out, ms in spans.items()}
     changes = F.array(
-        change(span, F.col("at"), F.col("n"), True),
-        change(span + span_ms, span + span_ms - 1, F.col("n"), False),
-        change(span + span_ms, F.col("at") + span_ms, -F.col("n"), False),
+        change(piece, F.col("at"), dict.fromkeys(spans, n), True),
+        change(following, following - 1, lasting, False),
+        *[
+            change(F.when(F.col("at") + ms >= following, following).otherwise(piece), F.col("at") + ms, {out: -n}, False)
+            for out, ms in spans.items()
+        ],
     )
-    before = Window.partitionBy(key, "span").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key, "piece").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     return (
         times.select(key, F.inline(changes))
-        .where(F.col("asked") | (F.col("by") != 0))
-        .select(key, F.col("at").alias(at), "asked", F.coalesce(F.sum("by").over(before), F.lit(0)).alias(out))
+        .where(F.col("asked") | F.exists(F.array(*spans), lambda by: by != 0))
+        .select(key, F.col("at").alias(at), "asked", *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(out) for out in spans])
         .where("asked")
         .drop("asked")
     )

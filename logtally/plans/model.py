@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logtally.functions.mail import email_domain, strip_space
 from logtally.functions.time import DAY_MS
 from logtally.operators.history import count_recent
+from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 
 # Bounced mails to the same member in the 30 days before each send.
@@ -34,13 +35,20 @@ FIELD_INPUTS = ["f_campaign", "f_domain", "f_lang", "f_premium"]
 HISTORY_INPUTS = ["f_bounces", "f_recent"]
 
 
-def with_bounces(sends: DataFrame, days: int, out: str) -> DataFrame:
-    """``sends`` plus ``out``: bounced mails to the same member in the ``days`` before each send.
+def each_send_once(sends: DataFrame, *columns: str) -> DataFrame:
+    """The different rows of ``columns``, dealt out by member and time as their history is."""
+    return sends.select(*columns).repartition("memberId", "created").distinct()
+
+
+def with_bounces(sends: DataFrame, days: dict[str, int]) -> DataFrame:
+    """``sends`` plus, for each column and number in ``days``, the bounced mails to the same member
+    in so many days before each send.
 
     Mails at the same time or later never count. Null without a member or send time.
     """
-    history = count_recent(sends, "memberId", "created", F.col("status") == "bounced", days * DAY_MS, out)
-    return sends.join(history, ["memberId", "created"], "left").select(*sends.columns, out)
+    spans = {out: count * DAY_MS for out, count in days.items()}
+    history = count_recent(sends, "memberId", "created", F.col("status") == "bounced", spans)
+    return sends.join(history, ["memberId", "created"], "left").select(*sends.columns, *days)
 
 
 def member_bounce_history(sends: DataFrame, days: int = 30) -> DataFrame:
@@ -48,14 +56,14 @@ def member_bounce_history(sends: DataFrame, days: int = 30) -> DataFrame:
 
     Repeated rows of a send count once.
     """
-    once = sends.select("sendId", "memberId", "created", "status").distinct()
-    return with_bounces(once, days, "bounces").drop("status")
+    once = each_send_once(sends, "sendId", "memberId", "created", "status")
+    return with_bounces(once, {"bounces": days}).drop("status")
 
 
 def bounce_inputs(sends: DataFrame) -> DataFrame:
     """Per send: ``sendId``, ``created``, the model's inputs and ``label`` (null: no outcome yet)."""
-    once = sends.select("sendId", "memberId", "email", "campaign", "created", "lang", "premium", "status").distinct()
-    known = with_bounces(with_bounces(once, 30, "month"), 5, "recent")
+    once = each_send_once(sends, "sendId", "memberId", "email", "campaign", "created", "lang", "premium", "status")
+    known = with_bounces(once, {"month": 30, "recent": 5})
     unknown = F.lit("?")
     return known.select(
         "sendId",
@@ -87,8 +95,14 @@ def score_bounce_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
 
 
 def bounce_risk_model(sends: DataFrame, learn_before: int | None = None) -> DataFrame:
-    """Learn from sends before ``learn_before`` (epoch ms; all by default) and score every send."""
-    inputs = bounce_inputs(sends)
+    """Learn from sends before ``learn_before`` (epoch ms; all by default) and score every send.
+
+    The inputs are stored, as both steps read them.
+    """
+    spark = sends.sparkSession
+    stored = scratch_path(spark, "bounce_inputs")
+    bounce_inputs(sends).write.parquet(stored)
+    inputs = spark.read.parquet(stored)
     learning = inputs if learn_before is None else inputs.where(F.col("created") < learn_before)
     return score_bounce_risk(train_bounce_model(learning), inputs)
 

@@ -40,6 +40,33 @@ def test_bounce_history_counts_the_days_before_only(spark):
     assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 6: 1, 7: 0, 8: None}
 
 
+def test_bounces_of_two_spans_are_counted_in_few_shuffles(spark, data_root):
+    sends = spark.read.parquet(f"{data_root}/sf0.001/mail_sends.parquet").select("sendId", "memberId", "created", "status").distinct()
+    both = model.with_bounces(sends, {"month": 30, "recent": 5})
+    month, recent = (model.with_bounces(sends, {"bounces": days}) for days in (30, 5))
+    assert spark_bag(both.drop("recent")) == spark_bag(month.withColumnRenamed("bounces", "month"))
+    assert spark_bag(both.drop("month")) == spark_bag(recent.withColumnRenamed("bounces", "recent"))
+
+    full = spark.read.parquet(f"{data_root}/sf0.001/mail_sends.parquet")
+    plan = model.bounce_inputs(full)._jdf.queryExecution().executedPlan().toString()
+    # Both spans share their shuffles.
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_bounces_of_two_spans_match_a_plain_count(spark):
+    day = model.DAY_MS
+    # Sends made up for the test, on both sides of the ends of both spans.
+    times = [0, 1, 5 * day - 1, 5 * day, 5 * day + 1, 29 * day, 30 * day - 1, 30 * day, 30 * day + 1, 34 * day, 61 * day, -3, -30 * day]
+    sends = [(n, at, "bounced" if n % 3 else "delivered") for n, at in enumerate(times + times[::2])]
+    df = spark.createDataFrame([(n, "m", None, None, at, None, None, s) for n, at, s in sends], SENDS)
+
+    def plain(at, days):
+        return sum(s == "bounced" and at - days * day <= t < at for _, t, s in sends)
+
+    got = {r.sendId: (r.month, r.recent) for r in model.with_bounces(df, {"month": 30, "recent": 5}).collect()}
+    assert got == {n: (plain(at, 30), plain(at, 5)) for n, at, _ in sends}
+
+
 def test_model_is_calibrated_and_ranks_later_sends(spark, data_root):
     sends = spark.read.parquet(f"{data_root}/sf0.01/mail_sends.parquet")
     scores = model.bounce_risk_model(sends, LEARN_BEFORE)
