member_sessions: group sessions by day, carry only opens and clicks

Symptom: member_sessions shuffled 162 MB and read 349 MB of shuffle data for a 60 MB mail log.
Evidence: every event took all its fields through the shuffle by id, though only opens and clicks count; each event then went through two searches for earlier values, and each search computed its input again.
Fix: events other than opens and clicks take only id and load time through the shuffle; sessions are found within a member's day, and only days with events close to midnight look for the session under way before them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 255 s, shuffle 1.68 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 1232 -> 623 s, shuffle 10.19 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 395 -> 256 s, shuffle 1.68 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 206 -> 134 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.time import DAY_MS, HOUR_MS
+from logtally.functions.time import DAY_MS, HOUR_MS, day_bucket
 from logtally.operators.dedup import first_loaded
 from logtally.operators.history import latest_so_far
 from logtally.operators.joins import stored_side
@@ -79,28 +79,35 @@ def member_sessions(events: DataFrame, quiet_ms: int = QUIET_MS) -> DataFrame:
     """Sessions of opens and clicks of each member: first and last time, events and distinct campaigns.
 
     A session ends before the first event that comes ``quiet_ms`` or more after the one before, and may be of any length.
-    Each event id counts once, by its first-loaded copy. A member's time line is worked on in
-    parts, so one very busy member is spread over many tasks.
+    Each event id counts once, by its first-loaded copy. A member's time line is worked on in days, so one very
+    busy member is spread over many tasks.
     """
-    once = first_loaded(events, columns=["memberId", "campaign", "status", "created"])
-    rows = (
-        once.where(F.col("status").isin("opened", "clicked")).dropna(subset=["memberId", "created"])
-        .groupBy("memberId", "created", "campaign").agg(F.count("*").alias("events"))
+    fields = ["memberId", "campaign", "created"]
+    counts = F.col("status").isin("opened", "clicked") & F.col("memberId").isNotNull() & F.col("created").isNotNull()
+    # Any row can be the first copy of its id, but only opens and clicks need to carry their fields to it.
+    copies = events.select("id", "loaded_at", *[F.when(counts, F.col(name)).alias(name) for name in fields])
+    rows = first_loaded(copies, columns=fields).dropna(subset=["memberId", "created"])
+
+    # Each day also sees the events shortly before it, as its first ones may go on with their session.
+    created, day = F.col("created"), F.col("day")
+    days = F.sequence(day_bucket(created), day_bucket(created + quiet_ms), F.lit(DAY_MS).cast("long"))
+    of_day = Window.partitionBy("memberId", "day")
+    # The campaign settles the order of equal times. As all steps below then need it, they share one shuffle by day.
+    so_far = of_day.orderBy("created", "campaign")
+    quiet = F.col("before").isNull() | (created - F.col("before") >= quiet_ms)
+    parts = (
+        rows.select(*fields, F.explode(days).alias("day"))
+        .withColumn("before", F.lag("created").over(so_far))
+        .withColumn("start", F.when(quiet & (created >= day), created))
+        .select(*fields, "day", F.max("start").over(so_far).alias("started_at"), F.max("created").over(of_day).alias("last"))
+        .where(created >= day)
     )
-    # Each time counts from just after itself, so that an event sees the one before and not itself.
-    created = F.col("created")
-    steps = F.array(
-        F.struct((created * 2).alias("at"), F.lit(None).cast("long").alias("before"), F.lit(True).alias("asked")),
-        F.struct((created * 2 + 1).alias("at"), created.alias("before"), F.lit(False).alias("asked")),
-    )
-    times = rows.select("memberId", "created").distinct().select("memberId", "created", F.inline(steps))
-    seen = latest_so_far(times, ["memberId"], "at", "before", 2 * DAY_MS).where("asked")
-    first = seen.where(F.col("before").isNull() | (created - F.col("before") >= quiet_ms))
-    starts = first.select("memberId", "created", created.alias("started_at"))
-    placed = latest_so_far(rows.unionByName(starts, allowMissingColumns=True), ["memberId"], "created", "started_at")
+    # Most days begin and end quietly. Only the others need to know which session was under way before them.
+    crossing = F.col("started_at").isNull() | (day + DAY_MS - F.col("last") < quiet_ms)
+    within, across = (parts.where(found).select(*fields, "started_at") for found in (~crossing, crossing))
     return (
-        placed.where("events is not null").groupBy("memberId", "started_at")
-        .agg(F.max("created").alias("ended_at"), F.sum("events").alias("events"), F.count_distinct("campaign").alias("campaigns"))
+        within.unionByName(latest_so_far(across, ["memberId"], "created", "started_at")).groupBy("memberId", "started_at")
+        .agg(F.max("created").alias("ended_at"), F.count("*").alias("events"), F.count_distinct("campaign").alias("campaigns"))
     )
 
 

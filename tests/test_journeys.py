@@ -42,6 +42,58 @@ def test_sessions_end_after_quiet_time_and_may_cross_midnight(spark):
     assert got == [("a", 0, 29 * minute, 2, 2), ("a", 59 * minute, 59 * minute, 1, 1), ("a", 1425 * minute, 1474 * minute, 3, 2)]
 
 
+def plain_sessions(rows, quiet):
+    """Sessions of ``(id, member, campaign, status, created, loaded)`` by going through each member's time line."""
+    first = {}
+    for row in sorted(rows, key=lambda r: r[5]):
+        first.setdefault(row[0], row)
+    lines = {}
+    for _, member, campaign, status, created, _ in first.values():
+        if member is not None and created is not None and status in ("opened", "clicked"):
+            lines.setdefault(member, []).append((created, campaign))
+    found = []
+    for member, line in lines.items():
+        line.sort(key=lambda e: e[0])
+        starts = [i for i, (at, _) in enumerate(line) if i == 0 or at - line[i - 1][0] >= quiet]
+        for start, end in zip(starts, [*starts[1:], len(line)], strict=True):
+            part = line[start:end]
+            found.append((member, part[0][0] * 60_000, part[-1][0] * 60_000, len(part), len({c for _, c in part} - {None})))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("quiet", [30, 2000])
+def test_sessions_equal_a_walk_along_each_time_line(spark, quiet):
+    rng = random.Random(3)
+    day = 1440
+    # Made up for the test: members who are active now and then, around midnight, or without a pause for days.
+    times = [("a", rng.randrange(-3 * day, 9 * day)) for _ in range(300)]
+    times += [("b", rng.randrange(5) * day + rng.randrange(-45, 45)) for _ in range(60)]
+    times += [("c", t) for t in range(-day, 4 * day, 29)] + [("c", t) for t in (5 * day - 30, 5 * day, 6 * day - 29, 6 * day)]
+    rows = [(str(i), m, rng.choice(["x", "y", "z", None]), rng.choice(["opened", "clicked"]), t, i) for i, (m, t) in enumerate(times)]
+    # Later copies never count, whether they or the first ones are opens; nor do rows without a member or a time.
+    rows += [(i, "a", "w", "opened", 1, 9000) for i in ("0", "1")] + [("s", "a", "x", "sent", 7, 1), ("s", "a", "x", "opened", 7, 2)]
+    rows += [("n", None, "x", "opened", 7, 1), ("n", "a", "x", "opened", 7, 2), ("t", "a", "x", "clicked", None, 1), ("u", "a", "x", None, 7, 1)]
+    rows += rows[::7]
+    got = journeys.member_sessions(events(spark, rows), quiet * 60_000).collect()
+    assert sorted(tuple(r) for r in got) == plain_sessions(rows, quiet)
+
+
+def test_sessions_of_no_events(spark):
+    assert journeys.member_sessions(events(spark, [("1", "a", "x", "sent", 0, 0)])).count() == 0
+
+
+def test_sessions_shuffle_the_log_once_by_id_and_once_by_day(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = journeys.member_sessions_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert sum("hashpartitioning(id#" in line for line in shuffles) == 1
+    # By day, three for the few days that go on with an earlier session, and two to count events and campaigns.
+    assert len(shuffles) <= 7
+
+
 def test_status_paths_equal_plain_counting(spark):
     rng = random.Random(5)
     rows = [(str(i), rng.choice("abcdef"), rng.choice("xy"), rng.choice(["sent", "opened", "clicked"]), rng.randrange(8), 1) for i in range(50)]
