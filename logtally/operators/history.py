member_bounce_history: count bounces where each send already is

Symptom: member_bounce_history shuffled 60 MB for about 20 MB of sends and read the sends twice.
Evidence: the sends were dealt out by member and time for both sides of a join, dealt out again by member and period to count, and the counts were shuffled once more to join them back.
Fix: each send is dealt out once, by member and period, and gets its count there; only bounced sends add a few rows for the later periods they reach, and repeated rows are dropped in the same sort.
Effect: at 1 GB of input CPU 292 -> 206 s, shuffle 0.63 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 827 -> 517 s, shuffle 3.83 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.63 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1544 -> 302 MB; with hot keys, at 1 GB of input CPU 299 -> 195 s, shuffle 0.61 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -1,8 +1,8 @@
 """What happened before each row: running values per key over time.
 
-Rows are first reduced to one per key and time, and each key's time line is cut into
-spans that are worked on by themselves. What a span needs from earlier ones enters it as
-a few extra rows, so a key that holds a large share of the log is spread over many tasks.
+Each key's time line is cut into spans that are worked on by themselves. What a span
+needs from earlier ones enters it as a few extra rows, so a key that holds a large share
+of the log is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,46 +12,45 @@ from pyspark.sql import functions as F
 
 from logtally.functions.time import time_bucket
 
+#: Pieces of a time line for each longest span counted: more of them spread a busy key further, but repeat its counted rows more often.
+PIECES_PER_SPAN = 4
 
-def count_recent(rows: DataFrame, key: str, at: str, counted: Column, spans: dict[str, int]) -> DataFrame:
-    """Per distinct ``(key, at)``, for each column and number of milliseconds in ``spans``: the rows of
-    that key with ``counted`` true and a time in ``[at - milliseconds, at)``. Rows without a key or
-    time are left out.
 
-    A row counts from just after its time until it leaves, so it adds one at its time and takes one away
-    then. A key's time line is cut into pieces as long as the longest span: only the piece before can
-    still matter, so one shuffle serves all spans.
+def recent_changes(rows: DataFrame, key: str, at: str, counted: Column, spans: dict[str, int]) -> DataFrame:
+    """``rows`` for ``count_recent``, with ``asked`` true, plus the times at which the counts in ``spans`` change.
+
+    A row with ``counted`` true counts from just after its time until it leaves, so it adds one at its time and takes
+    one away then. Each key's time line is cut into pieces, and each later piece that the row reaches begins by adding it.
+    Only counted rows have such changes, so all else is one row as before.
     """
-    times = (
-        rows.where(F.col(key).isNotNull() & F.col(at).isNotNull())
-        .groupBy(key, F.col(at).alias("at"))
-        .agg(F.count_if(counted).alias("n"))
-    )
     longest = max(spans.values())
-    piece = time_bucket("at", longest)
+    length = max(1, longest // PIECES_PER_SPAN)
+    time, known = F.col(at), F.col(key).isNotNull() & F.col(at).isNotNull()
 
-    def change(piece: Column, at: Column, by: dict[str, Column], asked: bool) -> Column:
-        amounts = [by.get(out, F.lit(0).cast("long")).alias(out) for out in spans]
-        return F.struct(piece.alias("piece"), at.alias("at"), F.lit(asked).alias("asked"), *amounts)
+    def change(piece: Column, time: Column, asked: bool, by: dict[str, Column]) -> Column:
+        amounts = [by.get(out, F.lit(0)).cast("long").alias(out) for out in spans]
+        return F.struct(piece.alias("piece"), time.alias(at), F.lit(asked).alias("asked"), *amounts)
 
-    n, following = F.col("n"), piece + longest
-    lasting = {out: F.when(F.col("at") + ms >= following, n).otherwise(0) for out, ms in spans.items()}
-    changes = F.array(
-        change(piece, F.col("at"), dict.fromkeys(spans, n), True),
-        change(following, following - 1, lasting, False),
-        *[
-            change(F.when(F.col("at") + ms >= following, following).otherwise(piece), F.col("at") + ms, {out: -n}, False)
-            for out, ms in spans.items()
-        ],
-    )
-    before = Window.partitionBy(key, "piece").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        times.select(key, F.inline(changes))
-        .where(F.col("asked") | F.exists(F.array(*spans), lambda by: by != 0))
-        .select(key, F.col("at").alias(at), "asked", *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(out) for out in spans])
-        .where("asked")
-        .drop("asked")
+    # Rows without a key need no piece together, so they are spread by time.
+    piece = F.when(F.col(key).isNull(), time).otherwise(time_bucket(time, length))
+    itself = F.array(change(piece, time, True, dict.fromkeys(spans, F.when(counted, 1).otherwise(0))))
+    later = F.sequence(piece + length, time_bucket(time + longest, length), F.lit(length).cast("long"))
+    # The row's own time lies before all times of a later piece, and tells rows apart that are equal in all else.
+    reached = F.transform(
+        later, lambda start: change(start, time, False, {out: (time + ms >= start).cast("long") for out, ms in spans.items()})
     )
+    left = F.array(*[change(time_bucket(time + ms, length), time + ms, False, {out: F.lit(-1)}) for out, ms in spans.items()])
+    changes = F.when(counted & known, F.concat(itself, reached, left)).otherwise(itself)
+    return rows.select(*[name for name in rows.columns if name != at], F.inline(changes))
+
+
+def count_recent(changes: DataFrame, key: str, at: str, spans: dict[str, int]) -> DataFrame:
+    """The rows given to ``recent_changes`` with, for each column and number of milliseconds in ``spans``: the
+    counted rows of the same key with a time in ``[at - milliseconds, at)``. Null without a key or time."""
+    before = Window.partitionBy(key, "piece").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    known = F.col(key).isNotNull() & F.col(at).isNotNull()
+    counts = [F.when(known, F.coalesce(F.sum(out).over(before), F.lit(0))).alias(out) for out in spans]
+    return changes.select(*[name for name in changes.columns if name not in spans], *counts).where("asked").drop("asked", "piece")
 
 
 def latest_so_far(times: DataFrame, keys: list[str], at: str, value: str, span_ms: int = 86_400_000) -> DataFrame:

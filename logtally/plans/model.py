@@ -11,12 +11,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.mail import email_domain, strip_space
 from logtally.functions.time import DAY_MS
-from logtally.operators.history import count_recent
+from logtally.operators.history import count_recent, recent_changes
 from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 
@@ -35,20 +35,26 @@ FIELD_INPUTS = ["f_campaign", "f_domain", "f_lang", "f_premium"]
 HISTORY_INPUTS = ["f_bounces", "f_recent"]
 
 
-def each_send_once(sends: DataFrame, *columns: str) -> DataFrame:
-    """The different rows of ``columns``, dealt out by member and time as their history is."""
-    return sends.select(*columns).repartition("memberId", "created").distinct()
+def each_send_once(changes: DataFrame) -> DataFrame:
+    """``changes`` without those of repeated rows, dealt out and sorted as their bounces are counted.
+
+    Repeated rows are neighbours in that order, so they need no shuffle or sort of their own.
+    """
+    order = ["memberId", "piece", "created"]
+    same = Window.partitionBy(*order, *[name for name in changes.columns if name not in order]).orderBy("created")
+    dealt = changes.repartition("memberId", "piece")
+    return dealt.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
 
 
 def with_bounces(sends: DataFrame, days: dict[str, int]) -> DataFrame:
-    """``sends`` plus, for each column and number in ``days``, the bounced mails to the same member
-    in so many days before each send.
+    """The different rows of ``sends`` plus, for each column and number in ``days``, the bounced mails to the same
+    member in so many days before each send.
 
     Mails at the same time or later never count. Null without a member or send time.
     """
     spans = {out: count * DAY_MS for out, count in days.items()}
-    history = count_recent(sends, "memberId", "created", F.col("status") == "bounced", spans)
-    return sends.join(history, ["memberId", "created"], "left").select(*sends.columns, *days)
+    changes = recent_changes(sends, "memberId", "created", F.col("status") == "bounced", spans)
+    return count_recent(each_send_once(changes), "memberId", "created", spans).select(*sends.columns, *days)
 
 
 def member_bounce_history(sends: DataFrame, days: int = 30) -> DataFrame:
@@ -56,14 +62,13 @@ def member_bounce_history(sends: DataFrame, days: int = 30) -> DataFrame:
 
     Repeated rows of a send count once.
     """
-    once = each_send_once(sends, "sendId", "memberId", "created", "status")
-    return with_bounces(once, {"bounces": days}).drop("status")
+    return with_bounces(sends.select("sendId", "memberId", "created", "status"), {"bounces": days}).drop("status")
 
 
 def bounce_inputs(sends: DataFrame) -> DataFrame:
     """Per send: ``sendId``, ``created``, the model's inputs and ``label`` (null: no outcome yet)."""
-    once = each_send_once(sends, "sendId", "memberId", "email", "campaign", "created", "lang", "premium", "status")
-    known = with_bounces(once, {"month": 30, "recent": 5})
+    fields = sends.select("sendId", "memberId", "email", "campaign", "created", "lang", "premium", "status")
+    known = with_bounces(fields, {"month": 30, "recent": 5})
     unknown = F.lit("?")
     return known.select(
         "sendId",

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,31 @@ def test_bounces_of_two_spans_are_counted_in_few_shuffles(spark, data_root):
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
+def test_bounce_history_reads_and_shuffles_the_sends_once(spark, tables):
+    plan = model.member_bounce_history_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+    # Repeats are found in the order in which bounces are counted.
+    assert plan.count("Sort [") == 1
+
+
+def test_bounce_history_of_odd_rows(spark):
+    day = model.DAY_MS
+    # Sends made up for the test: without member, time or outcome, repeated, and with one number for different mails.
+    sends = [(1, "m", 0, "bounced"), (1, "m", 0, "bounced"), (1, "m", 0, None), (1, "m", 9 * day, "bounced"), (2, None, 0, "bounced"),
+             (3, None, day, "sent"), (4, "m", None, "bounced"), (5, None, None, "bounced"), (6, "M", day, "sent"), (None, "m", 10 * day, "sent"),
+             (7, "m", day, "bounced "), (8, "m", 2 * day, "bounced"), (9, "m", 2 * day, "bounced"), (9, "m", 39 * day, None),
+             (10, "r", 0, "bounced"), (10, "r", day, "bounced"), (11, "r", 20 * day, None), (11, "r", 30 * day + 1, None)]
+    df = spark.createDataFrame([(n, m, None, None, at, None, None, s) for n, m, at, s in sends], SENDS)
+
+    def bounces(member, at):
+        if member is not None and at is not None:
+            return sum(m == member and s == "bounced" and t is not None and at - 30 * day <= t < at for _, m, t, s in set(sends))
+
+    expected = Counter((n, m, at, bounces(m, at)) for n, m, at, _ in set(sends))
+    assert Counter(tuple(r) for r in model.member_bounce_history(df).collect()) == expected
+    assert model.member_bounce_history(df.where("false")).count() == 0
+
+
 def test_bounces_of_two_spans_match_a_plain_count(spark):
     day = model.DAY_MS
     # Sends made up for the test, on both sides of the ends of both spans.
